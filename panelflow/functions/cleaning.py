@@ -64,15 +64,15 @@ def parse_date_text(c: Column | str) -> Column:
     impossible calendar dates, is NULL."""
     s = _col(c).cast("string")
     iso = F.regexp_extract(s, ISO_DATE_PREFIX, 1)
-    return F.when(s.rlike(ISO_DATE_PREFIX), F.try_to_date(iso, F.lit("yyyy-MM-dd"))).when(
-        s.rlike(COMPACT_DATE), F.try_to_date(s, F.lit("yyyyMMdd"))
+    return F.when(s.rlike(ISO_DATE_PREFIX), F.try_to_date(iso, "yyyy-MM-dd")).when(
+        s.rlike(COMPACT_DATE), F.try_to_date(s, "yyyyMMdd")
     )
 
 
 def parse_year_month(c: Column | str) -> Column:
     """First day of the month of a 'YYYYMM' code, NULL when the code is not a valid month."""
     s = _col(c).cast("string")
-    return F.when(s.rlike(YEAR_MONTH), F.try_to_date(s, F.lit("yyyyMM")))
+    return F.when(s.rlike(YEAR_MONTH), F.try_to_date(s, "yyyyMM"))
 
 
 def repair_date(c: Column | str, sentinels: Sequence[date], typo_year: int | None) -> Column:

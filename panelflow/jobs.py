@@ -13,16 +13,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelflow.config import REPLICA_DAY, SalesRules, StockReportRules
+from panelflow.config import REPLICA_DAY, CompanyProfile, ExportRules, SalesRules, StockReportRules
+from panelflow.functions.cleaning import to_number
+from panelflow.functions.measures import thickness_mm, width_in
+from panelflow.operators import customs as cus
 from panelflow.operators import documents as docs
+from panelflow.operators import exports as exp
 from panelflow.operators import fulfilment as ful
 from panelflow.operators import inventory as inv
 from panelflow.operators import materials as mat
 from panelflow.operators import orders as ord_
 from panelflow.operators import packing as pack
+from panelflow.plans import customs as customs_plan
+from panelflow.plans.exports import ExportPlan
 from panelflow.plans.sales import SalesPlan
 from panelflow.plans import stock as stock_plan
-from panelflow.sources.sinks import output_root, write_table
+from panelflow.sources.sinks import output_root, publish_tables, write_table
 from panelflow.sources.tables import Tables
 
 
@@ -282,3 +288,173 @@ def most_frequent_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_pack_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack.suggest_pack_size(_sales(spark, data_dir).histogram)
+
+
+# Export tracking
+
+
+def _exports(spark: SparkSession, data_dir: str) -> ExportPlan:
+    return ExportPlan(_tables(spark, data_dir), REPLICA_DAY, ExportRules())
+
+
+def export_lines_in_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _exports(spark, data_dir).window.select(
+        "order_key",
+        "line_key",
+        "is_blocked",
+        "is_truck",
+        "has_booking",
+        "shipment_key",
+        "ordered_m3",
+        "to_produce_m3",
+        "committed_date",
+        "window_start_date",
+        "voyage_start_date",
+        "production_state",
+        "goods_issued",
+        "destination",
+    )
+
+
+def blocked_line_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _exports(spark, data_dir).restored.select(
+        "order_key", "line_key", "is_blocked", "restored_m3", "origin"
+    )
+
+
+def first_sea_transport(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _exports(spark, data_dir).transports
+
+
+def export_line_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _exports(spark, data_dir).staged.select("order_key", "line_key", "stage", "stage_no")
+
+
+def export_order_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exp.export_order_stage(_exports(spark, data_dir).staged)
+
+
+def planning_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _exports(spark, data_dir).planned.select(
+        "order_key", "line_key", "planning", "deviation_days", "transport_id"
+    )
+
+
+def last_voyage_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exp.last_voyage_start(_exports(spark, data_dir).window)
+
+
+def export_volume_by_destination_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exp.volume_by_destination_month(_exports(spark, data_dir).staged)
+
+
+def planning_compliance_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exp.planning_by_month(_exports(spark, data_dir).planned)
+
+
+def export_date_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exp.date_quality(_tables(spark, data_dir).export_line)
+
+
+def export_tracking_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _exports(spark, data_dir).report()
+
+
+# Customs analysis
+
+
+def _customs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _tables(spark, data_dir).customs_line
+
+
+def customs_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the company's detail table sorted by period and destination and returns it."""
+    detail = cus.customs_detail(_customs(spark, data_dir), CompanyProfile())
+    path = f"{output_root(spark)}/customs_detail"
+    write_table(detail.orderBy(*cus.DETAIL_ORDER), path)
+    return spark.read.parquet(path).orderBy(*cus.DETAIL_ORDER)
+
+
+def _summary(spark: SparkSession, data_dir: str, grain: str) -> DataFrame:
+    detail = cus.customs_detail(_customs(spark, data_dir), CompanyProfile())
+    return cus.trade_summary(detail, cus.SUMMARY_GRAINS[grain])
+
+
+def customs_summary_destination_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _summary(spark, data_dir, "by_destination_year")
+
+
+def customs_summary_destination_family_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _summary(spark, data_dir, "by_destination_family_year")
+
+
+def customs_summary_month_destination(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _summary(spark, data_dir, "by_month_destination")
+
+
+def customs_summary_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _summary(spark, data_dir, "by_year")
+
+
+def customs_volume_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cus.volume_validation(cus.customs_detail(_customs(spark, data_dir), CompanyProfile()))
+
+
+def customs_run_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    detail = cus.customs_detail(_customs(spark, data_dir), CompanyProfile())
+    return cus.run_notes(detail, REPLICA_DAY, CompanyProfile())
+
+
+def measure_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _customs(spark, data_dir).select(
+        "description",
+        thickness_mm("description").alias("thickness_mm"),
+        width_in("description").alias("width_in"),
+    )
+
+
+def geometric_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = _customs(spark, data_dir).withColumn("quantity", to_number("quantity"))
+    return cus.with_geometric_volume(rows).select(
+        "unit", "quantity", "is_linear_feet", "geometric_m3"
+    )
+
+
+def customs_implied_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cus.implied_density(_customs(spark, data_dir))
+
+
+def customs_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cus.price_quantiles(_customs(spark, data_dir))
+
+
+def customs_top_exporters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cus.top_exporters(_customs(spark, data_dir))
+
+
+def company_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cus.match_audit(_customs(spark, data_dir), CompanyProfile())
+
+
+def customs_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes unreadable rows to their own table and the good rows, unchanged, to another;
+    returns the quarantined rows as written."""
+    bad, good = cus.split_quarantine(_customs(spark, data_dir))
+    root = output_root(spark)
+    write_table(bad, f"{root}/customs_quarantine")
+    write_table(good, f"{root}/customs_clean")
+    return spark.read.parquet(f"{root}/customs_quarantine")
+
+
+def customs_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the seven customs tables and returns the detail table as written."""
+    tables = customs_plan.customs_report(_customs(spark, data_dir), REPLICA_DAY, CompanyProfile())
+    folder = f"{output_root(spark)}/customs_report"
+    publish_tables(spark, tables, folder).collect()
+    return spark.read.parquet(f"{folder}/detail").orderBy(*cus.DETAIL_ORDER)
+
+
+def report_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the seven customs tables, replacing the previous run, and counts them back."""
+    tables = customs_plan.customs_report(_customs(spark, data_dir), REPLICA_DAY, CompanyProfile())
+    return publish_tables(spark, tables, f"{output_root(spark)}/customs_report")
