@@ -26,9 +26,10 @@ from panelflow.operators import orders as ord_
 from panelflow.operators import packing as pack
 from panelflow.plans import customs as customs_plan
 from panelflow.plans.exports import ExportPlan
+from panelflow.plans import sales as sales_plan
 from panelflow.plans.sales import SalesPlan
 from panelflow.plans import stock as stock_plan
-from panelflow.sources.sinks import output_root, publish_tables, write_table
+from panelflow.sources.sinks import output_root, publish_tables, write_partitioned, write_table
 from panelflow.sources.tables import Tables
 
 
@@ -84,8 +85,8 @@ def stock_family_report(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     report = stock_plan.stock_family_report(t.material, t.material_class, t.stock, StockReportRules())
     path = f"{output_root(spark)}/stock_family_report"
-    write_table(report.orderBy(*stock_plan.STOCK_REPORT_ORDER), path)
-    return spark.read.parquet(path).orderBy(*stock_plan.STOCK_REPORT_ORDER)
+    write_table(report.orderBy(*stock_plan.stock_report_order()), path)
+    return spark.read.parquet(path).orderBy(*stock_plan.stock_report_order())
 
 
 # Sales fulfilment
@@ -105,7 +106,17 @@ def order_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ship_to_routing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _sales(spark, data_dir).routing
+    return _sales(spark, data_dir).routing.select(
+        "order_id",
+        "ship_to",
+        "ship_to_name",
+        "region",
+        "zone",
+        "centre",
+        "truck_class",
+        "max_m3",
+        "max_kg",
+    )
 
 
 def line_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -371,8 +382,8 @@ def customs_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the company's detail table sorted by period and destination and returns it."""
     detail = cus.customs_detail(_customs(spark, data_dir), CompanyProfile())
     path = f"{output_root(spark)}/customs_detail"
-    write_table(detail.orderBy(*cus.DETAIL_ORDER), path)
-    return spark.read.parquet(path).orderBy(*cus.DETAIL_ORDER)
+    write_table(detail.orderBy(*cus.detail_order()), path)
+    return spark.read.parquet(path).orderBy(*cus.detail_order())
 
 
 def _summary(spark: SparkSession, data_dir: str, grain: str) -> DataFrame:
@@ -451,10 +462,54 @@ def customs_report(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = customs_plan.customs_report(_customs(spark, data_dir), REPLICA_DAY, CompanyProfile())
     folder = f"{output_root(spark)}/customs_report"
     publish_tables(spark, tables, folder).collect()
-    return spark.read.parquet(f"{folder}/detail").orderBy(*cus.DETAIL_ORDER)
+    return spark.read.parquet(f"{folder}/detail").orderBy(*cus.detail_order())
 
 
 def report_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the seven customs tables, replacing the previous run, and counts them back."""
     tables = customs_plan.customs_report(_customs(spark, data_dir), REPLICA_DAY, CompanyProfile())
     return publish_tables(spark, tables, f"{output_root(spark)}/customs_report")
+
+
+# Sales fulfilment reports
+
+HISTORY_DATES = (date(2026, 3, 1), date(2026, 4, 1), date(2026, 5, 1), REPLICA_DAY)
+
+
+def _staged_sales(spark: SparkSession, data_dir: str, name: str) -> SalesPlan:
+    stage_dir = f"{output_root(spark)}/_staging/{name}/{REPLICA_DAY.isoformat()}"
+    return SalesPlan(_tables(spark, data_dir), REPLICA_DAY, SalesRules(), stage_dir)
+
+
+def sales_fulfilment_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the compact line fulfilment table, replacing the previous run, and returns it."""
+    path = f"{output_root(spark)}/sales_fulfilment_core"
+    write_table(_staged_sales(spark, data_dir, "sales_fulfilment_core").core(), path)
+    return spark.read.parquet(path)
+
+
+def sales_fulfilment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the daily order-line report, replacing the previous run, and returns it."""
+    path = f"{output_root(spark)}/sales_fulfilment_report"
+    write_table(_staged_sales(spark, data_dir, "sales_fulfilment_report").report(), path)
+    return spark.read.parquet(path)
+
+
+def fulfilment_by_customer_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales_plan.fulfilment_by_customer_month(_sales(spark, data_dir))
+
+
+def fulfilment_history_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recomputes line fulfilment for each reporting date and replaces only those dates'
+    partitions of the history table; returns the history rows of those dates."""
+    t = _tables(spark, data_dir)
+    path = f"{output_root(spark)}/fulfilment_history"
+    snapshots = [sales_plan.fulfilment_snapshot(t, d) for d in HISTORY_DATES]
+    history = snapshots[0]
+    for s in snapshots[1:]:
+        history = history.unionByName(s)
+    write_partitioned(history, path, ["as_of"])
+    dates = [F.lit(d).cast("date") for d in HISTORY_DATES]
+    return spark.read.parquet(path).where(F.col("as_of").isin(dates)).select(
+        "as_of", "order_id", "line_no", "fulfilment"
+    )

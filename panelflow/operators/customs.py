@@ -53,7 +53,11 @@ DETAIL_COLUMNS = [
     "declaration_id",
     "geometric_m3",
 ]
-DETAIL_ORDER = [F.col("period").asc_nulls_last(), F.col("destination").asc_nulls_last()]
+
+
+def detail_order() -> list[Column]:
+    """Order of the detail table: period, then destination, NULLs last."""
+    return [F.col("period").asc_nulls_last(), F.col("destination").asc_nulls_last()]
 
 
 def clean_tax_id(c: Column | str = "tax_id") -> Column:

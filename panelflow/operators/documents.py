@@ -111,6 +111,7 @@ def return_rollup(flow: DataFrame, billing: DataFrame, rules: SalesRules = Sales
     )
 
 
+FLAG_COLUMNS = ("invoiced", "has_credit_note", "has_return")
 SUMMARY_COLUMNS = [
     "order_id",
     "line_no",
@@ -153,12 +154,12 @@ def line_document_summary(
     }
     bills = bills.withColumns({c: F.when(F.col(flag), F.col(c)) for c, flag in nulled.items()})
     joined = delivery_rollup(flow, delivery, rules).join(bills, LINE_KEY, "full")
-    flags = {c: F.coalesce(F.col(c), F.lit("N")) for c in ("invoiced", "has_credit_note", "has_return")}
+    flags = {c: F.coalesce(F.col(c), F.lit("N")) for c in FLAG_COLUMNS}
     return joined.withColumns(flags).select(*SUMMARY_COLUMNS)
 
 
-def first_schedule_date(items: DataFrame) -> DataFrame:
-    """Date of the lowest-numbered schedule entry of each line (not the earliest date).
+def first_scheduled_col() -> Column:
+    """Date of the lowest-numbered entry of a line's schedule list (not the earliest date).
 
     Among entries with the same number the earliest date wins, NULL dates last. The choice is
     a per-row array minimum, so it needs no window or shuffle.
@@ -172,8 +173,13 @@ def first_schedule_date(items: DataFrame) -> DataFrame:
             s["scheduled"].alias("scheduled"),
         ),
     )
+    return F.array_min(keyed)["scheduled"]
+
+
+def first_schedule_date(items: DataFrame) -> DataFrame:
+    """Per order line with a schedule, the date of its lowest-numbered schedule entry."""
     return items.where(F.size("schedule") > 0).select(
-        *LINE_KEY, F.array_min(keyed)["scheduled"].alias("first_scheduled")
+        *LINE_KEY, first_scheduled_col().alias("first_scheduled")
     )
 
 

@@ -125,21 +125,36 @@ def order_rollup(lines: DataFrame, as_of) -> DataFrame:
     ``lines`` carries ``quantity``, ``delivered_qty``, ``valid_until``, ``fulfilment`` and
     ``shipment_status`` per line.
     """
-    as_of = _d(as_of)
+    agg = lines.groupBy("order_id").agg(*order_aggregates())
+    return agg.select(
+        "order_id",
+        "ordered_units",
+        "delivered_units",
+        *[c.alias(n) for n, c in order_categories(as_of).items()],
+    )
+
+
+def order_aggregates() -> list[Column]:
+    """Per-order aggregates behind the order fulfilment and shipment categories."""
     status = F.col("shipment_status")
-    agg = lines.groupBy("order_id").agg(
+    return [
         F.sum("quantity").cast("decimal(28,3)").alias("ordered_units"),
         F.sum(F.coalesce(F.col("delivered_qty"), F.lit(0))).cast("decimal(28,3)").alias("delivered_units"),
-        F.max("valid_until").alias("valid_until"),
+        F.max("valid_until").alias("order_valid_until"),
         F.bool_or(F.col("fulfilment").isin(DONE_LATE, LATE_OPEN)).alias("any_late"),
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(status == SHIPPED).alias("n_shipped"),
         F.bool_or(status == PICKUP).alias("any_pickup"),
         F.bool_or(status == PLANNED).alias("any_planned"),
-    )
+    ]
+
+
+def order_categories(as_of) -> dict[str, Column]:
+    """Order fulfilment and shipment categories from ``order_aggregates``."""
+    as_of = _d(as_of)
     delivered = F.col("delivered_units")
     fulfilment = (
-        F.when((delivered == 0) & (F.col("valid_until") >= as_of), PENDING)
+        F.when((delivered == 0) & (F.col("order_valid_until") >= as_of), PENDING)
         .when(delivered == 0, LOST)
         .when(delivered < F.col("ordered_units"), PARTIAL)
         .when(F.col("any_late"), DONE_LATE)
@@ -152,21 +167,19 @@ def order_rollup(lines: DataFrame, as_of) -> DataFrame:
         .when(F.col("any_planned"), PLANNED)
         .otherwise(UNPLANNED)
     )
-    return agg.select(
-        "order_id",
-        "ordered_units",
-        "delivered_units",
-        fulfilment.alias("order_fulfilment"),
-        shipment.alias("order_shipment"),
-    )
+    return {"order_fulfilment": fulfilment, "order_shipment": shipment}
 
 
 def order_load(lines: DataFrame) -> DataFrame:
     """Per order: volume and gross weight, missing values counting 0, rounded to 3 decimals."""
-    return lines.groupBy("order_id").agg(
+    return lines.groupBy("order_id").agg(*order_load_aggregates())
+
+
+def order_load_aggregates() -> list[Column]:
+    return [
         F.round(F.sum(F.coalesce(F.col("line_m3"), F.lit(0.0))), 3).alias("order_m3"),
         F.round(F.sum(F.coalesce(F.col("gross_kg"), F.lit(0.0))), 3).alias("order_kg"),
-    )
+    ]
 
 
 def truck_utilisation(load: DataFrame, routing: DataFrame) -> DataFrame:

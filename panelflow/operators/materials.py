@@ -205,12 +205,16 @@ def export_volume_cascade(material: DataFrame, rules: ExportRules = ExportRules(
 
 
 def material_master_dimension(
-    material: DataFrame, material_class: DataFrame, rules: MaterialRules = MaterialRules()
+    material: DataFrame,
+    material_class: DataFrame,
+    rules: MaterialRules = MaterialRules(),
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """One cleaned row per material with every attribute the reports reuse.
 
     Everything but the classification comes from the material row itself; the modal
     classification is joined on the stripped key, one row per material on each side.
+    ``keep`` names raw material columns to carry along (such as the unit list).
     """
     kg = lookup("weight_unit", rules.weight_to_kg)
     policy = plant_policy_col(rules)
@@ -230,6 +234,7 @@ def material_master_dimension(
             "level_6"
         ),
         strip_key("material_id").alias("material_key"),
+        *keep,
     )
     modal = modal_classification(material_class).drop("rows_for_tuple")
     return base.join(modal, "material_key", "left").select(
@@ -246,4 +251,5 @@ def material_master_dimension(
         "abc_class",
         *LEVELS,
         "level_6",
+        *keep,
     )

@@ -155,7 +155,11 @@ def ship_to_routing(
         "order_id", F.explode_outer("ship_to_ids").alias("ship_to")
     )
     cust = customers.select(
-        F.col("customer_id").alias("ship_to"), F.col("name").alias("ship_to_name"), "region"
+        F.col("customer_id").alias("ship_to"),
+        F.col("name").alias("ship_to_name"),
+        F.col("search_term").alias("ship_to_search_term"),
+        F.col("search_term_2").alias("ship_to_search_term_2"),
+        "region",
     )
     routed = exploded.join(cust, "ship_to", "left")
     return routed.withColumns(zone_columns(F.col("region"), rules)).select(
@@ -168,6 +172,8 @@ def ship_to_routing(
         "truck_class",
         "max_m3",
         "max_kg",
+        "ship_to_search_term",
+        "ship_to_search_term_2",
     )
 
 

@@ -61,10 +61,7 @@ def with_repack(lines: DataFrame, rules: RepackRules = RepackRules()) -> DataFra
 
 def order_repack_rate(lines: DataFrame, rules: RepackRules = RepackRules()) -> DataFrame:
     """Share of all of an order's lines that need repacking, with band and rank."""
-    agg = lines.groupBy("order_id").agg(
-        F.count_if("needs_repack").alias("repack_lines"),
-        F.count(F.lit(1)).alias("all_lines"),
-    )
+    agg = lines.groupBy("order_id").agg(*order_repack_aggregates())
     rated = agg.withColumn("rate", F.col("repack_lines") / F.col("all_lines"))
     return rated.withColumns(repack_band_cols(rules)).select(
         "order_id",
@@ -76,6 +73,13 @@ def order_repack_rate(lines: DataFrame, rules: RepackRules = RepackRules()) -> D
     )
 
 
+def order_repack_aggregates() -> list[Column]:
+    return [
+        F.count_if("needs_repack").alias("repack_lines"),
+        F.count(F.lit(1)).alias("all_lines"),
+    ]
+
+
 def quantity_histogram(lines: DataFrame) -> DataFrame:
     """In-scope lines counted per material and exact quantity, with the material's pack."""
     return lines.where("in_scope").groupBy("material_id", "quantity").agg(

@@ -1,14 +1,18 @@
 """Sales fulfilment: the domestic order-line report and its building blocks.
 
 ``SalesPlan`` builds each intermediate result once, as a DataFrame, and every result that needs
-it reuses the same object, so identical sub-plans inside one report share their exchanges. The
-line grain is (order, line); results that depend on the ship-to (routing, positioning, truck)
-are at (order, line, ship-to), one row per header ship-to entry.
+it reuses the same object. The line grain is (order, line); results that depend on the ship-to
+(routing, positioning, truck) are at (order, line, ship-to), one row per header ship-to entry.
 
 Exchanges fall on three keys: the order (header to lines, order rollups), the order line
 (document rollups) and the material (material attributes, stock, demand, pack analysis).
 Per-material and per-order figures are aggregated first and joined back, so a hot material or
 a very large order is combined map-side instead of being sorted in one window partition.
+
+The full report first computes every line-level column in one pass (``line_results``) and, when
+a staging folder is given, writes it there and reads it back: the order, material and centre
+aggregations and the final wide join then start from that one table instead of re-deriving the
+line joins on every branch, and a lost executor only costs the stage it was running.
 """
 
 from __future__ import annotations
@@ -20,13 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelflow.config import SalesRules
-from panelflow.functions.cleaning import lookup, strip_key
 from panelflow.operators import documents as docs
 from panelflow.operators import fulfilment as ful
 from panelflow.operators import inventory as inv
 from panelflow.operators import materials as mat
 from panelflow.operators import orders as ord_
 from panelflow.operators import packing as pack
+from panelflow.sources.sinks import write_table
 from panelflow.sources.tables import Tables
 
 LINE_KEY = ["order_id", "line_no"]
@@ -41,6 +45,7 @@ HEADER_COLUMNS = (
     "sales_group",
     "division",
     "delivery_block",
+    "requested_date",
     "is_key_account",
     "guarantee_repaired",
     "valid_until",
@@ -53,12 +58,23 @@ HEADER_COLUMNS = (
 
 
 class SalesPlan:
-    """Every result of the sales report for one reporting date, built lazily and shared."""
-
-    def __init__(self, tables: Tables, as_of: date, rules: SalesRules = SalesRules()):
+    """Every result of the sales report for one reporting date, built lazily and shared.
+
+    ``stage_dir``, when given, is a shared folder where the report's line-level table is
+    written once per run and read back.
+    """
+
+    def __init__(
+        self,
+        tables: Tables,
+        as_of: date,
+        rules: SalesRules = SalesRules(),
+        stage_dir: str | None = None,
+    ):
         self.t = tables
         self.as_of = as_of
         self.rules = rules
+        self.stage_dir = stage_dir
 
     # Orders and lines
 
@@ -83,22 +99,10 @@ class SalesPlan:
 
     @cached_property
     def material_attrs(self) -> DataFrame:
-        """Per material: units list, dimensions, pack size and modal levels 2 and 3."""
-        m = self.t.material
-        kg = lookup("weight_unit", self.rules.materials.weight_to_kg)
-        base = m.select(
-            "material_id",
-            "units",
-            mat.unit_m3(self.rules.materials).alias("unit_m3"),
-            (F.col("gross_weight").cast("double") * kg).alias("unit_gross_kg"),
-            (F.col("net_weight").cast("double") * kg).alias("unit_net_kg"),
-            mat.pack_size_col(self.rules.materials).alias("pack_size"),
-            strip_key("material_id").alias("material_key"),
-        )
-        modal = mat.modal_classification(self.t.material_class).select(
-            "material_key", "level_2", "level_3"
+        """Per material: every reused attribute plus the unit list for unit conversion."""
+        return mat.material_master_dimension(
+            self.t.material, self.t.material_class, self.rules.materials, keep=("units",)
         )
-        return base.join(modal, "material_key", "left").drop("material_key")
 
     @cached_property
     def dimensions(self) -> DataFrame:
@@ -142,20 +146,13 @@ class SalesPlan:
     @cached_property
     def classified_lines(self) -> DataFrame:
         """Lines with delivery and invoice rollups and every line-level status."""
-        d = self.deliveries
         b = self.billing.where("has_invoice_edge").select(
             *LINE_KEY, "invoice_ids", "invoice_types", "last_invoiced", "invoiced"
         )
-        joined = self.lines.join(d, LINE_KEY, "left").join(b, LINE_KEY, "left")
-        return self._classify(joined)
-
-    @cached_property
-    def full_lines(self) -> DataFrame:
-        """Measured lines with all document rollups and every line-level status."""
-        joined = self.measured_lines.join(self.document_summary, LINE_KEY, "left")
+        joined = self.lines.join(self.deliveries, LINE_KEY, "left").join(b, LINE_KEY, "left")
         return self._classify(joined)
 
-    # Demand, stock and positioning
+    # Demand and stock
 
     @cached_property
     def stock(self) -> DataFrame:
@@ -173,26 +170,30 @@ class SalesPlan:
 
     @cached_property
     def demand_by_centre(self) -> DataFrame:
-        routed = self.open_lines.where("is_open").join(
+        return self._demand_by_centre(self.open_lines)
+
+    def _demand_by_centre(self, open_lines: DataFrame) -> DataFrame:
+        routed = open_lines.where("is_open").join(
             self.routing.select("order_id", "centre"), "order_id"
         )
         return inv.demand_by_centre(routed)
 
-    def positioned(self, lines: DataFrame) -> DataFrame:
+    def positioned(
+        self,
+        lines: DataFrame,
+        by_material: DataFrame | None = None,
+        by_centre: DataFrame | None = None,
+    ) -> DataFrame:
         """Lines x routing rows with network and local stock, demand and positioning."""
-        s = self.stock
+        by_material = self.demand_by_material if by_material is None else by_material
+        by_centre = self.demand_by_centre if by_centre is None else by_centre
+        bucket_m3 = ("tcds_m3", "tcdc_m3", "tcd4_m3", "logistics_m3")
         routed = lines.join(self.routing, "order_id", "left")
         with_stock = routed.join(
-            s.select("material_id", "tcds_m3", "tcdc_m3", "tcd4_m3", "logistics_m3"),
-            "material_id",
-            "left",
-        ).withColumns(
-            {c: F.coalesce(F.col(c), F.lit(0.0)) for c in ("tcds_m3", "tcdc_m3", "tcd4_m3", "logistics_m3")}
-        )
-        local = self.demand_by_centre.select(
-            "material_id", "centre", F.col("open_m3").alias("local_demand_m3")
-        )
-        material = self.demand_by_material.select(
+            self.stock.select("material_id", *bucket_m3), "material_id", "left"
+        ).withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for c in bucket_m3})
+        local = by_centre.select("material_id", "centre", F.col("open_m3").alias("local_demand_m3"))
+        material = by_material.select(
             "material_id", F.col("open_m3").alias("material_demand_m3")
         )
         out = (
@@ -223,6 +224,123 @@ class SalesPlan:
     def order_results(self) -> DataFrame:
         return ful.order_rollup(self.classified_lines, self.as_of)
 
+    # Whole report
+
+    def _stage(self, df: DataFrame, name: str) -> DataFrame:
+        if not self.stage_dir:
+            return df
+        path = f"{self.stage_dir}/{name}"
+        write_table(df, path)
+        return self.t.spark.read.parquet(path)
+
+    @cached_property
+    def line_results(self) -> DataFrame:
+        """Every line-level column of the report, computed in one pass over the line joins."""
+        documents = self.measured_lines.join(self.document_summary, LINE_KEY, "left")
+        flags = {c: F.coalesce(F.col(c), F.lit("N")) for c in docs.FLAG_COLUMNS}
+        out = self._classify(documents.withColumns(flags))
+        out = pack.with_repack(out, self.rules.repack)
+        out = inv.open_demand(out, self.as_of, self.rules)
+        out = out.withColumns(
+            {
+                "bill_to": F.array_min("bill_to_ids"),
+                "first_scheduled": docs.first_scheduled_col(),
+                "line_po_effective": F.coalesce(F.col("line_po"), F.col("terms_po")),
+                "net_value_clp": ord_.net_value_clp(self.rules),
+            }
+        ).drop("schedule", "ship_to_ids", "bill_to_ids")
+        return self._stage(out, "line_results")
+
+    @cached_property
+    def order_figures(self) -> DataFrame:
+        """Order fulfilment, shipment, load and repack rate in one aggregation by order."""
+        agg = self.line_results.groupBy("order_id").agg(
+            *ful.order_aggregates(),
+            *ful.order_load_aggregates(),
+            *pack.order_repack_aggregates(),
+        )
+        rated = agg.withColumn("rate", F.col("repack_lines") / F.col("all_lines"))
+        bands = pack.repack_band_cols(self.rules.repack)
+        return rated.select(
+            "order_id",
+            *[c.alias(n) for n, c in ful.order_categories(self.as_of).items()],
+            "order_m3",
+            "order_kg",
+            F.col("repack_lines").alias("order_repack_lines"),
+            F.col("all_lines").alias("order_lines"),
+            F.round("rate", 4).alias("order_repack_rate"),
+            bands["band"].alias("order_repack_band"),
+            bands["band_rank"].alias("order_repack_rank"),
+        )
+
+    @cached_property
+    def report_lines(self) -> DataFrame:
+        """Line results x ship-to rows with stock, demand, coverage and positioning."""
+        lines = self.line_results
+        by_material = inv.demand_by_material(lines)
+        return self.positioned(lines, by_material, self._demand_by_centre(lines)).join(
+            by_material.select("material_id", F.col("open_orders").alias("material_open_orders")),
+            "material_id",
+            "left",
+        )
+
+    def core(self) -> DataFrame:
+        """The compact line-level fulfilment table."""
+        return self.report_lines.select(
+            "order_id",
+            "line_no",
+            "ship_to",
+            "material_id",
+            "quantity",
+            "valid_until",
+            "preferred",
+            "zone",
+            "shipment_status",
+            "on_time",
+            "fulfilment",
+            "closure",
+            "band",
+            "line_m3",
+            "coverage",
+            "positioning",
+            "repack_flag",
+            "invoiced",
+        )
+
+    def report(self) -> DataFrame:
+        """The full order-line report: line results, order rollups repeated per line, stock,
+        demand and pack analysis of the material."""
+        headers = self.headers.select("order_id", "sales_group", "channel", "division", "delivery_block")
+        texts = ord_.code_descriptions(headers, self.t.code_text, self.rules).drop(
+            "sales_group", "channel", "division", "delivery_block"
+        )
+        bill_to = self.t.customer_master.select(
+            F.col("customer_id").alias("bill_to"), F.col("name").alias("bill_to_name")
+        )
+        hist = pack.quantity_histogram(self.line_results)
+        profile = (
+            pack.pack_profile(hist)
+            .drop("pack_size")
+            .join(pack.most_frequent_quantity(hist), "material_id", "left")
+            .join(pack.suggest_pack_size(hist, self.rules.repack), "material_id", "left")
+        )
+        stock = self.stock.select("material_id", *inv.UNIT_COLUMNS, *inv.M3_COLUMNS[:2])
+        out = (
+            self.report_lines.join(texts, "order_id", "left")
+            .join(bill_to, "bill_to", "left")
+            .join(self.order_figures, "order_id", "left")
+            .join(stock, "material_id", "left")
+            .join(profile, "material_id", "left")
+        )
+        scoped = {c: F.when(F.col("in_scope"), F.col(c)) for c in PACK_PROFILE_COLUMNS}
+        out = out.withColumns(scoped).withColumns(
+            {
+                "m3_utilisation": F.round(F.col("order_m3") / F.col("max_m3"), 4),
+                "kg_utilisation": F.round(F.col("order_kg") / F.col("max_kg"), 4),
+            }
+        )
+        return out.select(*REPORT_COLUMNS)
+
 
 def fulfilment_snapshot(tables: Tables, as_of: date, rules: SalesRules = SalesRules()) -> DataFrame:
     """Line fulfilment categories as of one date, tagged with that date."""
@@ -230,3 +348,76 @@ def fulfilment_snapshot(tables: Tables, as_of: date, rules: SalesRules = SalesRu
     return plan.classified_lines.select(
         F.lit(as_of).cast("date").alias("as_of"), *LINE_KEY, "fulfilment"
     )
+
+
+def fulfilment_by_customer_month(plan: SalesPlan) -> DataFrame:
+    """Fill-rate view: lines per bill-to customer, creation month and fulfilment category.
+
+    A line counts once per bill-to entry of its header, and once under NULL without one.
+    """
+    lines = plan.classified_lines.select(
+        F.explode_outer("bill_to_ids").alias("bill_to"),
+        F.trunc("created", "month").alias("month"),
+        "fulfilment",
+        "quantity",
+        ord_.net_value_clp(plan.rules).alias("net_value_clp"),
+    )
+    return lines.groupBy("bill_to", "month", "fulfilment").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("quantity").cast("decimal(28,3)").alias("ordered_units"),
+        F.sum("net_value_clp").cast("decimal(28,2)").alias("net_value_clp"),
+    )
+
+
+PACK_PROFILE_COLUMNS = (
+    "lines_evaluated",
+    "multiple_share",
+    "top_quantity",
+    "top_share",
+    "suggested_pack",
+    "suggested_share",
+)
+
+REPORT_COLUMNS = (
+    # Order and dates
+    "order_id", "customer_po", "line_po_effective", "incoterm", "created", "guarantee_repaired",
+    "requested_date", "preferred", "valid_until", "days_left", "days_late", "first_scheduled",
+    # Delivery and fulfilment
+    "first_delivery_created", "last_goods_issue", "delivered_qty", "shipment_status",
+    "days_to_dispatch", "on_time", "fulfilment",
+    # Billing
+    "invoice_ids", "invoice_types", "last_invoiced", "invoiced", "credit_note_ids",
+    "last_credit_note", "has_credit_note", "return_ids", "last_return", "has_return",
+    # Codes
+    "sales_group", "sales_group_text", "channel", "channel_text", "division", "division_text",
+    "delivery_block", "delivery_block_text", "credit_status", "credit_text",
+    # Line
+    "line_no", "rejection_code", "rejection_text", "is_closure", "closure",
+    # Partners
+    "ship_to", "ship_to_name", "ship_to_search_term", "ship_to_search_term_2", "bill_to",
+    "bill_to_name", "is_key_account",
+    # Material
+    "material_id", "description", "material_type", "level_2", "level_3", "level_4", "level_6",
+    "stock_policy", "abc_class", "min_order_qty",
+    # Routing
+    "region", "zone", "centre", "plant", "truck_class", "max_m3", "max_kg",
+    # Measures
+    "quantity", "sales_unit", "pack_size", "base_quantity", "line_m3", "gross_kg", "net_kg",
+    "net_value_clp",
+    # Stock
+    "transfer_m3", "operations_m3", "tcds_m3", "tcdc_m3", "tcd4_m3", "transfer_units",
+    "operations_units", "tcds_units", "tcdc_units", "tcd4_units", "logistics_m3",
+    # Demand
+    "is_open", "open_units", "open_m3", "seg1_m3", "seg2_m3", "seg3_m3", "seg4_m3", "seg5_m3",
+    "seg6_m3", "material_open_orders", "material_demand_m3", "local_stock_m3", "local_demand_m3",
+    # Order rollups
+    "order_fulfilment", "order_shipment", "order_m3", "order_kg", "m3_utilisation",
+    "kg_utilisation",
+    # Ageing, coverage and positioning
+    "band", "band_rank", "coverage", "positioning",
+    # Packing
+    "in_scope", "repack_flag", "repack_num", "quantity_type", "full_packs", "loose_pieces",
+    "lines_evaluated", "multiple_share", "top_quantity", "top_share", "suggested_pack",
+    "suggested_share", "order_repack_lines", "order_lines", "order_repack_rate",
+    "order_repack_band", "order_repack_rank",
+)
