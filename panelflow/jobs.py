@@ -8,6 +8,7 @@ shared output folder (see ``panelflow.sources.sinks.output_root``) and return wh
 
 from __future__ import annotations
 
+import hashlib
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from panelflow.config import REPLICA_DAY, CompanyProfile, ExportRules, SalesRules, StockReportRules
 from panelflow.functions.cleaning import to_number
 from panelflow.functions.measures import thickness_mm, width_in
+from panelflow.operators import analytics, document_graph, quality
 from panelflow.operators import customs as cus
 from panelflow.operators import documents as docs
 from panelflow.operators import exports as exp
@@ -30,7 +32,8 @@ from panelflow.plans import sales as sales_plan
 from panelflow.plans.sales import SalesPlan
 from panelflow.plans import stock as stock_plan
 from panelflow.sources.sinks import output_root, publish_tables, write_partitioned, write_table
-from panelflow.sources.tables import Tables
+from panelflow.sources.tables import SCHEMAS, Tables
+from panelflow.streaming import jobs as streams
 
 
 def _tables(spark: SparkSession, data_dir: str) -> Tables:
@@ -513,3 +516,64 @@ def fulfilment_history_snapshots(spark: SparkSession, data_dir: str) -> DataFram
     return spark.read.parquet(path).where(F.col("as_of").isin(dates)).select(
         "as_of", "order_id", "line_no", "fulfilment"
     )
+
+
+# Audits and distribution views
+
+
+def replica_key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return quality.replica_key_integrity(
+        t.order_header, t.order_item, t.doc_flow, t.delivery, t.billing_header, t.export_line, t.material
+    )
+
+
+def stock_classification_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return quality.stock_classification_coverage(t.material, t.material_class, t.stock)
+
+
+def approx_customers_by_material_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return analytics.approx_customers_by_material_month(t.order_header, t.order_item)
+
+
+def dispatch_lead_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    deliveries = docs.delivery_rollup(t.doc_flow, t.delivery)
+    return analytics.dispatch_lead_time_quantiles(t.order_header, t.order_item, deliveries)
+
+
+def document_chain_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return document_graph.document_chain_closure(_tables(spark, data_dir).doc_flow)
+
+
+# Incremental jobs
+
+
+def _stream_root(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Table and checkpoint folder of one incremental job over one input folder."""
+    source = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{output_root(spark)}/streams/{name}/{source}"
+
+
+def order_line_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merges the order item rows, read as a stream, into the current-state table."""
+    root = _stream_root(spark, "order_line_current_state", data_dir)
+    source = streams.stream_table(spark, data_dir, "order_item", max_files_per_trigger=1)
+    streams.start_current_state(source, f"{root}/table", f"{root}/checkpoint").awaitTermination()
+    return streams.read_current_state(spark, f"{root}/table", SCHEMAS["order_item"].fieldNames())
+
+
+def line_documents_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _stream_root(spark, "line_documents_stream", data_dir)
+    source = streams.stream_table(spark, data_dir, "doc_flow", max_files_per_trigger=1)
+    streams.start_line_documents(source, f"{root}/table", f"{root}/checkpoint").awaitTermination()
+    return streams.read_line_documents(spark, f"{root}/table")
+
+
+def hourly_document_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _stream_root(spark, "hourly_document_counts_stream", data_dir)
+    source = streams.stream_table(spark, data_dir, "doc_flow", max_files_per_trigger=1)
+    streams.start_hourly_documents(source, f"{root}/table", f"{root}/checkpoint").awaitTermination()
+    return streams.read_hourly_documents(spark, f"{root}/table")
