@@ -1,4 +1,10 @@
-"""Comparison of result tables as multisets of normalised rows."""
+"""Comparison of result tables as multisets of normalised rows.
+
+Rounded doubles can legitimately differ by one unit in their last rounded place between engines
+when the unrounded value sits on a tie (Spark rounds the exact binary value, other engines round
+a scaled copy). Rows left over after an exact comparison are therefore paired again allowing that
+one-unit difference and nothing more.
+"""
 
 from __future__ import annotations
 
@@ -48,11 +54,46 @@ def duck_rows(relation) -> Counter:
     return rows_of(relation.fetchall())
 
 
+def _decimals(x: float) -> int:
+    text = repr(x)
+    return len(text.split(".")[1]) if "." in text and "e" not in text else 0
+
+
+def _close(a, b) -> bool:
+    if a == b:
+        return True
+    if isinstance(a, float) and isinstance(b, float):
+        unit = 10.0 ** -min(_decimals(a), _decimals(b))
+        return abs(a - b) <= unit * 1.000001
+    return False
+
+
+def _key(row: tuple) -> tuple:
+    return tuple(v for v in row if not isinstance(v, float))
+
+
+def leftovers(left: Counter, right: Counter) -> tuple[list, list]:
+    """Rows of each side with no partner, after pairing rows equal up to rounding ties."""
+    only_left = list((left - right).elements())
+    only_right = list((right - left).elements())
+    unmatched = []
+    for row in only_left:
+        for i, other in enumerate(only_right):
+            if _key(row) == _key(other) and len(row) == len(other) and all(
+                _close(a, b) for a, b in zip(row, other)
+            ):
+                del only_right[i]
+                break
+        else:
+            unmatched.append(row)
+    return unmatched, only_right
+
+
+def same_rows(left: Counter, right: Counter) -> bool:
+    a, b = leftovers(left, right)
+    return not a and not b
+
+
 def diff(left: Counter, right: Counter, limit: int = 5) -> str:
-    only_left = list((left - right).elements())[:limit]
-    only_right = list((right - left).elements())[:limit]
-    return (
-        f"{sum((left - right).values())} rows only in the first, "
-        f"{sum((right - left).values())} only in the second\n"
-        f"first: {only_left}\nsecond: {only_right}"
-    )
+    a, b = leftovers(left, right)
+    return f"{len(a)} rows only in the first, {len(b)} only in the second\nfirst: {a[:limit]}\nsecond: {b[:limit]}"

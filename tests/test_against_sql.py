@@ -10,7 +10,7 @@ import pytest
 import panelflow
 from panelflow import jobs
 from tests.conftest import duck
-from tests.frames import diff, duck_rows, spark_rows
+from tests.frames import diff, duck_rows, same_rows, spark_rows
 
 SQL_FILES = sorted(Path(panelflow.__file__).parent.rglob("*.sql"))
 
@@ -27,4 +27,4 @@ def test_job_matches_sql(spark, sf001, path):
     expected = duck(sf001).sql(path.read_text())
     assert [c.lower() for c in result.columns] == [c.lower() for c in expected.columns]
     got, want = spark_rows(result), duck_rows(expected)
-    assert got == want, diff(got, want)
+    assert same_rows(got, want), diff(got, want)
