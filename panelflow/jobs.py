@@ -9,6 +9,7 @@ shared output folder (see ``panelflow.sources.sinks.output_root``) and return wh
 from __future__ import annotations
 
 import hashlib
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from panelflow.config import REPLICA_DAY, CompanyProfile, ExportRules, SalesRules, StockReportRules
 from panelflow.functions.cleaning import to_number
 from panelflow.functions.measures import thickness_mm, width_in
-from panelflow.operators import analytics, document_graph, quality
+from panelflow.operators import analytics, document_graph, estimation, quality, risk
 from panelflow.operators import customs as cus
 from panelflow.operators import documents as docs
 from panelflow.operators import exports as exp
@@ -548,6 +549,34 @@ def document_chain_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     return document_graph.document_chain_closure(_tables(spark, data_dir).doc_flow)
 
 
+# Estimates and models
+
+
+def customs_volume_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimation.customs_volume_imputation(_customs(spark, data_dir))
+
+
+def risk_lines(spark: SparkSession, data_dir: str, stage_dir: str | None = None) -> DataFrame:
+    """Every domestic line created before the reporting date, with the model's features."""
+    rules = replace(SalesRules(), start=date(1900, 1, 1))
+    plan = SalesPlan(_tables(spark, data_dir), REPLICA_DAY, rules, stage_dir)
+    zone = plan.routing.groupBy("order_id").agg(F.min("zone").alias("zone"))
+    stock = plan.stock.select("material_id", "logistics_m3")
+    lines = (
+        plan.line_results.join(zone, "order_id", "left")
+        .join(stock, "material_id", "left")
+        .withColumn("logistics_m3", F.coalesce(F.col("logistics_m3"), F.lit(0.0)))
+        .withColumn("coverage", inv.coverage_col())
+    )
+    return risk.risk_features(lines)
+
+
+def lost_sale_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fits the lost-sale model on settled lines and scores the open ones."""
+    stage = f"{output_root(spark)}/_staging/lost_sale_risk_model/{REPLICA_DAY.isoformat()}"
+    return risk.lost_sale_risk(risk_lines(spark, data_dir, stage))
+
+
 # Incremental jobs
 
 
