@@ -259,7 +259,7 @@ def stock_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stock_positioning(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = _sales(spark, data_dir)
+    p = _staged_sales(spark, data_dir, "stock_positioning")
     return p.positioned(p.measured_lines).select(
         "order_id",
         "line_no",
@@ -272,7 +272,7 @@ def stock_positioning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stock_vs_demand_by_material(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = _sales(spark, data_dir)
+    p = _staged_sales(spark, data_dir, "stock_vs_demand_by_material")
     return inv.stock_vs_demand(p.stock, p.demand_by_material)
 
 
@@ -294,15 +294,15 @@ def order_repack_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pack.pack_profile(_sales(spark, data_dir).histogram)
+    return pack.pack_profile(_staged_sales(spark, data_dir, "pack_profile").histogram)
 
 
 def most_frequent_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pack.most_frequent_quantity(_sales(spark, data_dir).histogram)
+    return pack.most_frequent_quantity(_staged_sales(spark, data_dir, "most_frequent_quantity").histogram)
 
 
 def suggest_pack_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pack.suggest_pack_size(_sales(spark, data_dir).histogram)
+    return pack.suggest_pack_size(_staged_sales(spark, data_dir, "suggest_pack_size").histogram)
 
 
 # Export tracking

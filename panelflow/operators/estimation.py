@@ -69,13 +69,12 @@ def estimate_volume(targets: DataFrame, densities: DataFrame, min_support: int =
             *keys, F.col("density_kg_m3").alias(f"d_{suffix}")
         )
 
-    overall = level("all", [], "all").withColumn("level_key", F.lit("all"))
+    # The overall density is one aggregate number; it enters the plan as a literal.
+    overall = usable.where(F.col("level") == "all").select("density_kg_m3").first()
     joined = (
         targets.join(level("family_thickness", ["family", "thickness_mm"], "ft"), ["family", "thickness_mm"], "left")
         .join(level("family", ["family"], "f"), ["family"], "left")
-        .withColumn("level_key", F.lit("all"))
-        .join(overall, "level_key", "left")
-        .drop("level_key")
+        .withColumn("d_all", F.lit(overall[0] if overall else None).cast("double"))
     )
     density = F.coalesce("d_ft", "d_f", "d_all")
     method = (

@@ -12,7 +12,8 @@ a very large order is combined map-side instead of being sorted in one window pa
 The full report first computes every line-level column in one pass (``line_results``) and, when
 a staging folder is given, writes it there and reads it back: the order, material and centre
 aggregations and the final wide join then start from that one table instead of re-deriving the
-line joins on every branch, and a lost executor only costs the stage it was running.
+line joins on every branch, and a lost executor only costs the stage it was running. With a
+staging folder, the classified, open-demand and repack views are all that one staged table.
 """
 
 from __future__ import annotations
@@ -146,6 +147,8 @@ class SalesPlan:
     @cached_property
     def classified_lines(self) -> DataFrame:
         """Lines with delivery and invoice rollups and every line-level status."""
+        if self.stage_dir:
+            return self.line_results
         b = self.billing.where("has_invoice_edge").select(
             *LINE_KEY, "invoice_ids", "invoice_types", "last_invoiced", "invoiced"
         )
@@ -161,6 +164,8 @@ class SalesPlan:
     @cached_property
     def open_lines(self) -> DataFrame:
         """Measured lines with delivery rollup and open demand split into segments."""
+        if self.stage_dir:
+            return self.line_results
         joined = self.measured_lines.join(self.deliveries, LINE_KEY, "left")
         return inv.open_demand(joined, self.as_of, self.rules)
 
@@ -212,6 +217,8 @@ class SalesPlan:
 
     @cached_property
     def repack_lines(self) -> DataFrame:
+        if self.stage_dir:
+            return self.line_results
         return pack.with_repack(self.measured_lines, self.rules.repack)
 
     @cached_property
@@ -248,7 +255,7 @@ class SalesPlan:
                 "line_po_effective": F.coalesce(F.col("line_po"), F.col("terms_po")),
                 "net_value_clp": ord_.net_value_clp(self.rules),
             }
-        ).drop("schedule", "ship_to_ids", "bill_to_ids")
+        ).drop("schedule", "ship_to_ids")
         return self._stage(out, "line_results")
 
     @cached_property
