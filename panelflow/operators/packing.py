@@ -115,6 +115,24 @@ def most_frequent_quantity(histogram: DataFrame) -> DataFrame:
     )
 
 
+def material_pack_profile(histogram: DataFrame) -> DataFrame:
+    """Lines evaluated, share of multiples of the pack, and the most frequent quantity with its
+    share, per material, in one aggregation over the histogram."""
+    multiple = F.when(F.try_mod(F.col("quantity"), F.col("pack_size")) == 0, F.col("n")).otherwise(0)
+    agg = histogram.groupBy("material_id").agg(
+        F.sum("n").alias("lines_evaluated"),
+        F.sum(multiple).alias("n_multiple"),
+        F.max(F.struct("n", "quantity")).alias("top"),
+    )
+    return agg.select(
+        "material_id",
+        "lines_evaluated",
+        F.round(F.col("n_multiple") / F.col("lines_evaluated"), 4).alias("multiple_share"),
+        F.col("top.quantity").alias("top_quantity"),
+        F.round(F.col("top.n") / F.col("lines_evaluated"), 4).alias("top_share"),
+    )
+
+
 def _divisors_up_to(q: Column, limit: Column) -> Column:
     """Divisors of the whole number ``q`` that do not exceed ``limit``."""
     root = F.floor(F.sqrt(q.cast("double"))).cast("bigint")

@@ -183,29 +183,50 @@ class SalesPlan:
         )
         return inv.demand_by_centre(routed)
 
-    def positioned(
-        self,
-        lines: DataFrame,
-        by_material: DataFrame | None = None,
-        by_centre: DataFrame | None = None,
-    ) -> DataFrame:
-        """Lines x routing rows with network and local stock, demand and positioning."""
-        by_material = self.demand_by_material if by_material is None else by_material
-        by_centre = self.demand_by_centre if by_centre is None else by_centre
-        bucket_m3 = ("tcds_m3", "tcdc_m3", "tcd4_m3", "logistics_m3")
-        routed = lines.join(self.routing, "order_id", "left")
-        with_stock = routed.join(
-            self.stock.select("material_id", *bucket_m3), "material_id", "left"
-        ).withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for c in bucket_m3})
-        local = by_centre.select("material_id", "centre", F.col("open_m3").alias("local_demand_m3"))
-        material = by_material.select(
-            "material_id", F.col("open_m3").alias("material_demand_m3")
+    @property
+    def centres(self) -> list[str]:
+        return sorted({z.centre for z in self.rules.zones if z.centre})
+
+    def material_view(self, demand_lines: DataFrame, extra: DataFrame | None = None) -> DataFrame:
+        """One row per material: stock buckets, open demand, open demand per supplying centre
+        (one column per configured centre) and any ``extra`` per-material columns.
+
+        Every input is already one row per material, so the line table later meets all of
+        them in a single join on the material.
+        """
+        routed = demand_lines.where("is_open").join(
+            self.routing.select("order_id", "centre"), "order_id"
+        )
+        per_centre = routed.groupBy("material_id").agg(
+            *[
+                F.round(F.sum(F.when(F.col("centre") == c, F.col("open_m3"))), 3).alias(f"demand_at_{i}")
+                for i, c in enumerate(self.centres)
+            ]
         )
-        out = (
-            with_stock.join(local, ["material_id", "centre"], "left")
-            .join(material, "material_id", "left")
-            .withColumn("local_stock_m3", inv.local_stock_col())
+        demand = inv.demand_by_material(demand_lines).select(
+            "material_id",
+            F.col("open_orders").alias("material_open_orders"),
+            F.col("open_m3").alias("material_demand_m3"),
         )
+        view = self.stock.join(demand, "material_id", "full").join(per_centre, "material_id", "full")
+        return view if extra is None else view.join(extra, "material_id", "full")
+
+    def with_material_view(self, routed_lines: DataFrame, view: DataFrame) -> DataFrame:
+        """Lines x routing rows joined to the material view: stock, local and material demand,
+        coverage and positioning."""
+        zero = F.lit(0.0)
+        stock_cols = [*inv.M3_COLUMNS, "logistics_m3"]
+        out = routed_lines.join(view, "material_id", "left").withColumns(
+            {c: F.coalesce(F.col(c), zero) for c in stock_cols}
+        )
+        local_demand = None
+        for i, centre in enumerate(self.centres):
+            value = F.col(f"demand_at_{i}")
+            cond = F.col("centre") == centre
+            local_demand = F.when(cond, value) if local_demand is None else local_demand.when(cond, value)
+        out = out.withColumns(
+            {"local_stock_m3": inv.local_stock_col(), "local_demand_m3": local_demand}
+        ).drop(*[f"demand_at_{i}" for i in range(len(self.centres))])
         return out.withColumns(
             {
                 "coverage": inv.coverage_col(),
@@ -213,6 +234,12 @@ class SalesPlan:
             }
         )
 
+    def positioned(self, lines: DataFrame, demand_lines: DataFrame | None = None) -> DataFrame:
+        """Lines x routing rows with network and local stock, demand and positioning."""
+        demand_lines = self.open_lines if demand_lines is None else demand_lines
+        routed = lines.join(self.routing, "order_id", "left")
+        return self.with_material_view(routed, self.material_view(demand_lines))
+
     # Packing
 
     @cached_property
@@ -280,20 +307,12 @@ class SalesPlan:
             bands["band_rank"].alias("order_repack_rank"),
         )
 
-    @cached_property
-    def report_lines(self) -> DataFrame:
-        """Line results x ship-to rows with stock, demand, coverage and positioning."""
-        lines = self.line_results
-        by_material = inv.demand_by_material(lines)
-        return self.positioned(lines, by_material, self._demand_by_centre(lines)).join(
-            by_material.select("material_id", F.col("open_orders").alias("material_open_orders")),
-            "material_id",
-            "left",
-        )
-
     def core(self) -> DataFrame:
         """The compact line-level fulfilment table."""
-        return self.report_lines.select(
+        lines = self.line_results
+        routed = lines.join(self.routing, "order_id", "left")
+        report_lines = self.with_material_view(routed, self.material_view(lines))
+        return report_lines.select(
             "order_id",
             "line_no",
             "ship_to",
@@ -316,7 +335,13 @@ class SalesPlan:
 
     def report(self) -> DataFrame:
         """The full order-line report: line results, order rollups repeated per line, stock,
-        demand and pack analysis of the material."""
+        demand and pack analysis of the material.
+
+        The line table meets its per-order tables (order figures, code texts, routing) on the
+        order, then one per-material table on the material, then the bill-to names: three
+        exchanges of the line table whatever the number of attached columns.
+        """
+        lines = self.line_results
         headers = self.headers.select("order_id", "sales_group", "channel", "division", "delivery_block")
         texts = ord_.code_descriptions(headers, self.t.code_text, self.rules).drop(
             "sales_group", "channel", "division", "delivery_block"
@@ -324,20 +349,17 @@ class SalesPlan:
         bill_to = self.t.customer_master.select(
             F.col("customer_id").alias("bill_to"), F.col("name").alias("bill_to_name")
         )
-        hist = pack.quantity_histogram(self.line_results)
-        profile = (
-            pack.pack_profile(hist)
-            .drop("pack_size")
-            .join(pack.most_frequent_quantity(hist), "material_id", "left")
-            .join(pack.suggest_pack_size(hist, self.rules.repack), "material_id", "left")
+        hist = pack.quantity_histogram(lines)
+        profile = pack.material_pack_profile(hist).join(
+            pack.suggest_pack_size(hist, self.rules.repack), "material_id", "left"
+        )
+        per_order = (
+            lines.join(self.order_figures, "order_id", "left")
+            .join(texts, "order_id", "left")
+            .join(self.routing, "order_id", "left")
         )
-        stock = self.stock.select("material_id", *inv.UNIT_COLUMNS, *inv.M3_COLUMNS[:2])
-        out = (
-            self.report_lines.join(texts, "order_id", "left")
-            .join(bill_to, "bill_to", "left")
-            .join(self.order_figures, "order_id", "left")
-            .join(stock, "material_id", "left")
-            .join(profile, "material_id", "left")
+        out = self.with_material_view(per_order, self.material_view(lines, profile)).join(
+            bill_to, "bill_to", "left"
         )
         scoped = {c: F.when(F.col("in_scope"), F.col(c)) for c in PACK_PROFILE_COLUMNS}
         out = out.withColumns(scoped).withColumns(
