@@ -2,7 +2,6 @@
 
 from panelflow.functions.cleaning import (
     blank_to_null,
-    first_match,
     is_bad_number,
     lookup,
     norm_code,
@@ -10,7 +9,6 @@ from panelflow.functions.cleaning import (
     parse_date_text,
     parse_year_month,
     repair_date,
-    rint_round,
     safe_ratio,
     strip_key,
     to_number,
@@ -19,7 +17,6 @@ from panelflow.functions.measures import geometric_m3, is_linear_feet, thickness
 
 __all__ = [
     "blank_to_null",
-    "first_match",
     "geometric_m3",
     "is_bad_number",
     "is_linear_feet",
@@ -29,7 +26,6 @@ __all__ = [
     "parse_date_text",
     "parse_year_month",
     "repair_date",
-    "rint_round",
     "safe_ratio",
     "strip_key",
     "thickness_mm",

@@ -94,21 +94,6 @@ def lookup(c: Column | str, pairs: Iterable[tuple[object, object]]) -> Column:
     return F.create_map(*items)[_col(c)]
 
 
-def first_match(c: Column | str, cases: Sequence[tuple[Column, object]]) -> Column:
-    """A ``when`` chain that returns the value of the first true condition."""
-    out = None
-    for cond, value in cases:
-        v = value if isinstance(value, Column) else F.lit(value)
-        out = F.when(cond, v) if out is None else out.when(cond, v)
-    return out
-
-
 def safe_ratio(num: Column, den: Column) -> Column:
     """``num / den`` as double, NULL when the divisor is zero or NULL."""
     return F.when(den != 0, num.cast("double") / den.cast("double"))
-
-
-def rint_round(c: Column, digits: int) -> Column:
-    """Round half to even at ``digits`` decimals, as pandas and numpy round."""
-    scale = float(10**digits)
-    return F.rint(c * F.lit(scale)) / F.lit(scale)

@@ -32,7 +32,7 @@ from panelflow.plans.exports import ExportPlan
 from panelflow.plans import sales as sales_plan
 from panelflow.plans.sales import SalesPlan
 from panelflow.plans import stock as stock_plan
-from panelflow.sources.sinks import output_root, publish_tables, write_partitioned, write_table
+from panelflow.sources.sinks import output_root, write_partitioned, write_table
 from panelflow.sources.tables import SCHEMAS, Tables
 from panelflow.streaming import jobs as streams
 
@@ -463,16 +463,19 @@ def customs_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customs_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publishes the seven customs tables and returns the detail table as written."""
-    tables = customs_plan.customs_report(_customs(spark, data_dir), REPLICA_DAY, CompanyProfile())
     folder = f"{output_root(spark)}/customs_report"
-    publish_tables(spark, tables, folder).collect()
+    customs_plan.publish_customs_report(
+        spark, _customs(spark, data_dir), folder, REPLICA_DAY, CompanyProfile()
+    ).collect()
     return spark.read.parquet(f"{folder}/detail").orderBy(*cus.detail_order())
 
 
 def report_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the seven customs tables, replacing the previous run, and counts them back."""
-    tables = customs_plan.customs_report(_customs(spark, data_dir), REPLICA_DAY, CompanyProfile())
-    return publish_tables(spark, tables, f"{output_root(spark)}/customs_report")
+    folder = f"{output_root(spark)}/customs_report"
+    return customs_plan.publish_customs_report(
+        spark, _customs(spark, data_dir), folder, REPLICA_DAY, CompanyProfile()
+    )
 
 
 # Sales fulfilment reports
