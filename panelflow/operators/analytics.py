@@ -1,6 +1,6 @@
 """Approximate distribution views over all orders: distinct customers and dispatch lead times.
 
-Both are grouped aggregations whose buffers are mergeable sketches (HyperLogLog++ for distinct
+Both are grouped aggregations whose buffers are mergeable sketches (HyperLogLog for distinct
 counts, a quantile summary for percentiles), so each task summarises its rows before the
 exchange and no group is ever collected whole.
 """
@@ -14,10 +14,15 @@ from panelflow.config import SalesRules
 
 
 def approx_customers_by_material_month(
-    header: DataFrame, items: DataFrame, rules: SalesRules = SalesRules(), rsd: float = 0.01
+    header: DataFrame, items: DataFrame, rules: SalesRules = SalesRules(), lg_config_k: int = 14
 ) -> DataFrame:
     """Lines and approximate distinct ship-to customers per material and creation month, over
-    all orders; lines of orders without a header ship-to are skipped."""
+    all orders; lines of orders without a header ship-to are skipped.
+
+    The count is a HyperLogLog sketch with 2^``lg_config_k`` buckets (relative standard error
+    about 1.04 / 2^(k/2), 0.8% at k = 14). Small groups keep the exact list of hashed values
+    inside the sketch, so counts of a few dozen customers come out exact.
+    """
     ship_to = F.transform(
         F.filter(
             "partners",
@@ -34,7 +39,7 @@ def approx_customers_by_material_month(
     )
     return per_customer.groupBy("material_id", "month").agg(
         F.count_if(F.col("pos") == 0).alias("lines"),
-        F.approx_count_distinct("customer_id", rsd).alias("customers"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).alias("customers"),
     )
 
 
