@@ -98,3 +98,13 @@ def test_functions_stay_in_the_jvm(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     assert F is not None
+
+
+def test_cluster_settings_scale_partitions_with_input():
+    from panelflow.session import cluster_settings
+
+    small = cluster_settings(10 * 1024**3, executors=10, cores_per_executor=4)
+    large = cluster_settings(100 * 1024**4, executors=1000, cores_per_executor=8)
+    assert int(small["spark.sql.shuffle.partitions"]) == 120
+    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
