@@ -16,7 +16,8 @@ QTY = T.DecimalType(18, 3)
 MONEY = T.DecimalType(18, 2)
 S = T.StringType()
 D = T.DateType()
-TS = T.TimestampType()
+# Event times are stored without a zone and are read as such, independent of the session zone.
+TS = T.TimestampNTZType()
 
 
 def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
