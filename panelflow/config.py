@@ -151,6 +151,11 @@ class SalesRules:
     # Inclusive upper cuts, in days, of the ageing bands and the open-demand segments.
     day_cuts: tuple[int, ...] = (7, 15, 30, 45, 60)
     positioning_threshold: float = 0.5
+    # Stock buckets that each supplying centre ships from.
+    centre_buckets: tuple[tuple[str, tuple[str, ...]], ...] = (
+        ("TCDS", ("tcds",)),
+        ("TCDC_TCD4", ("tcdc", "tcd4")),
+    )
     currency_factor: int = 100
     zones: tuple[Zone, ...] = DEFAULT_ZONES
     rejection_reasons: tuple[tuple[str, str, bool], ...] = REJECTION_REASONS

@@ -609,3 +609,17 @@ def hourly_document_counts_stream(spark: SparkSession, data_dir: str) -> DataFra
     source = streams.stream_table(spark, data_dir, "doc_flow", max_files_per_trigger=1)
     streams.start_hourly_documents(source, f"{root}/table", f"{root}/checkpoint").awaitTermination()
     return streams.read_hourly_documents(spark, f"{root}/table")
+
+
+# Planning views
+
+
+def open_demand_by_zone_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open volume and weight per logistics zone and preferred week, in trucks."""
+    p = _sales(spark, data_dir)
+    return inv.open_demand_by_zone_week(p.open_lines, p.routing)
+
+
+def customs_company_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The company's share of FOB and m3 per destination and year, with its FOB rank."""
+    return cus.company_market_share(_customs(spark, data_dir), CompanyProfile())

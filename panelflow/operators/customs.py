@@ -340,3 +340,45 @@ def split_quarantine(customs: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     good = tagged.where(F.col("reasons") == "").drop("reasons")
     return bad, good
+
+
+def company_market_share(customs: DataFrame, company: CompanyProfile = CompanyProfile()) -> DataFrame:
+    """The company's share of FOB value and reported m3 per destination and year, against all
+    exporters in the customs table, with its rank by FOB among the exporters there.
+
+    One pass aggregates every exporter per destination, year and tax id; the company's rows are
+    recognised by the same rules as its detail and counted under its own figures.
+    """
+    rows = coerce_measures(customs).withColumns(
+        {
+            "year": F.year(parse_year_month("month")),
+            "is_company": matches_company(company),
+            "tax_id": clean_tax_id("tax_id"),
+        }
+    ).where(F.col("year").isNotNull() & F.col("destination").isNotNull())
+    exporter = F.when(F.col("is_company"), F.lit("__company__")).otherwise(F.col("tax_id"))
+    per_exporter = rows.groupBy("destination", "year", exporter.alias("exporter")).agg(
+        F.coalesce(F.sum("fob_usd"), F.lit(0.0)).alias("fob_usd"),
+        F.coalesce(F.sum("volume_m3"), F.lit(0.0)).alias("m3"),
+    )
+    w = Window.partitionBy("destination", "year")
+    ranked = per_exporter.withColumns(
+        {
+            "market_fob": F.sum("fob_usd").over(w),
+            "market_m3": F.sum("m3").over(w),
+            "exporters": F.count(F.lit(1)).over(w),
+            "fob_rank": F.rank().over(w.orderBy(F.col("fob_usd").desc())),
+        }
+    )
+    own = ranked.where(F.col("exporter") == "__company__")
+    return own.select(
+        "destination",
+        "year",
+        F.round("fob_usd", 0).alias("company_fob_usd"),
+        F.round("market_fob", 0).alias("market_fob_usd"),
+        F.round(safe_ratio(F.col("fob_usd"), F.col("market_fob")), 4).alias("fob_share"),
+        F.round("m3", 1).alias("company_m3"),
+        F.round(safe_ratio(F.col("m3"), F.col("market_m3")), 4).alias("m3_share"),
+        F.col("fob_rank").cast("int").alias("fob_rank"),
+        F.col("exporters").cast("bigint").alias("exporters"),
+    )

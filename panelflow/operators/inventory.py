@@ -113,12 +113,16 @@ def coverage_col() -> Column:
     )
 
 
-def local_stock_col() -> Column:
-    """Stock at the centre that serves the line."""
-    return (
-        F.when(F.col("centre") == "TCDS", F.col("tcds_m3"))
-        .when(F.col("centre") == "TCDC_TCD4", F.col("tcdc_m3") + F.col("tcd4_m3"))
-    )
+def local_stock_col(rules: SalesRules = SalesRules()) -> Column:
+    """Stock at the centre that serves the line: the m3 of the buckets that centre ships from."""
+    out = None
+    for centre, buckets in rules.centre_buckets:
+        total = F.col(f"{buckets[0]}_m3")
+        for bucket in buckets[1:]:
+            total = total + F.col(f"{bucket}_m3")
+        cond = F.col("centre") == centre
+        out = F.when(cond, total) if out is None else out.when(cond, total)
+    return out
 
 
 def positioning_col(threshold: float = 0.5) -> Column:
@@ -154,3 +158,32 @@ def stock_vs_demand(buckets: DataFrame, demand: DataFrame) -> DataFrame:
         F.coalesce(F.col("open_orders"), F.lit(0).cast("bigint")).alias("open_orders"),
         F.round(safe_ratio(stock, open_m3), 4).alias("cover_ratio"),
     )
+
+
+def open_demand_by_zone_week(open_lines: DataFrame, routing: DataFrame) -> DataFrame:
+    """Open m3 and gross kg per logistics zone and week of the preferred date, with the trucks
+    of the zone's class that the volume and the weight would fill.
+
+    ``open_lines`` carries ``is_open``, ``open_m3``, ``base_quantity``, ``unit_gross_kg`` and
+    ``preferred``; ``routing`` one row per order and ship-to with the zone and truck capacity.
+    A line counts once per ship-to row of its order, as everywhere else in the sales report.
+    """
+    lines = open_lines.where("is_open").select(
+        "order_id",
+        "open_m3",
+        F.coalesce(F.col("base_quantity") * F.col("unit_gross_kg"), F.lit(0.0)).alias("open_kg"),
+        F.date_trunc("week", F.col("preferred")).cast("date").alias("week"),
+    )
+    routed = lines.join(routing.select("order_id", "zone", "max_m3", "max_kg"), "order_id")
+    agg = routed.groupBy("zone", "week").agg(
+        F.count(F.lit(1)).alias("open_lines"),
+        F.count_distinct("order_id").alias("open_orders"),
+        F.round(F.sum("open_m3"), 3).alias("open_m3"),
+        F.round(F.sum("open_kg"), 3).alias("open_kg"),
+        F.max("max_m3").alias("max_m3"),
+        F.max("max_kg").alias("max_kg"),
+    )
+    trucks = F.greatest(
+        F.ceil(F.col("open_m3") / F.col("max_m3")), F.ceil(F.col("open_kg") / F.col("max_kg"))
+    )
+    return agg.withColumn("trucks_needed", trucks.cast("bigint"))

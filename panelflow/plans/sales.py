@@ -225,7 +225,7 @@ class SalesPlan:
             cond = F.col("centre") == centre
             local_demand = F.when(cond, value) if local_demand is None else local_demand.when(cond, value)
         out = out.withColumns(
-            {"local_stock_m3": inv.local_stock_col(), "local_demand_m3": local_demand}
+            {"local_stock_m3": inv.local_stock_col(self.rules), "local_demand_m3": local_demand}
         ).drop(*[f"demand_at_{i}" for i in range(len(self.centres))])
         return out.withColumns(
             {
