@@ -31,4 +31,9 @@ def cluster_settings(
         "spark.sql.autoBroadcastJoinThreshold": str(broadcast_bytes),
         "spark.sql.adaptive.autoBroadcastJoinThreshold": str(broadcast_bytes),
         "spark.sql.session.timeZone": "UTC",
+        # Streaming state (de-duplication of every edge ever seen, per-line document sets) is
+        # kept on local disk in RocksDB rather than on the executor heap.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
     }
