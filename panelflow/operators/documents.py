@@ -2,8 +2,9 @@
 
 ``doc_flow`` holds edges from a source document line to a follow-on document line and repeats
 some rows. Rollups whose aggregates are idempotent (min, max, sets) read the edges as they are;
-only the delivered quantity, a sum, removes repeated edges first. The three billing rollups are one
-join and one aggregation, instead of three scans of the edge table.
+only the delivered quantity, a sum, collapses repeated edges, by edge key right after the join.
+The three billing rollups are one join and one aggregation, instead of three scans of the edge
+table.
 """
 
 from __future__ import annotations
@@ -19,21 +20,19 @@ EDGE_KEY = ["order_id", "line_no", "target_id", "target_line"]
 NO_GOODS_ISSUE = "0001-01-01"
 
 
-def distinct_edges(flow: DataFrame) -> DataFrame:
-    """Edges with identical repeated rows removed."""
-    return flow.dropDuplicates()
-
-
 def _sorted_list(c: Column) -> Column:
     return F.array_join(F.array_sort(F.collect_set(c)), ", ")
 
 
 def delivery_rollup(flow: DataFrame, delivery: DataFrame, rules: SalesRules = SalesRules()) -> DataFrame:
     """Per order line over its delivery edges: first delivery created, last real goods issue
-    and total delivered quantity of the delivery items the edges point at."""
-    edges = distinct_edges(flow.where(F.col("target_type") == rules.delivery_edge)).select(
-        *EDGE_KEY
-    )
+    and total delivered quantity of the delivery items the edges point at.
+
+    Repeated edges are collapsed after the join, by edge key: the join output is already
+    partitioned by the delivery, which the per-edge grouping reuses, so removing repeats costs
+    no exchange of its own.
+    """
+    edges = flow.where(F.col("target_type") == rules.delivery_edge).select(*EDGE_KEY)
     deliveries = delivery.select(
         F.col("delivery_id").alias("target_id"), "created", "goods_issue", "items"
     )
@@ -47,10 +46,16 @@ def delivery_rollup(flow: DataFrame, delivery: DataFrame, rules: SalesRules = Sa
         ),
     )
     real_issue = F.when(F.col("goods_issue") != F.lit(NO_GOODS_ISSUE).cast("date"), F.col("goods_issue"))
-    return joined.groupBy(*LINE_KEY).agg(
+    # Every value below depends only on the edge key, so max() picks the one value of a copy.
+    per_edge = joined.groupBy(*EDGE_KEY).agg(
+        F.max("created").alias("created"),
+        F.max(real_issue).alias("real_issue"),
+        F.max(edge_qty).alias("edge_qty"),
+    )
+    return per_edge.groupBy(*LINE_KEY).agg(
         F.min("created").alias("first_delivery_created"),
-        F.max(real_issue).alias("last_goods_issue"),
-        F.sum(edge_qty).cast("decimal(18,3)").alias("delivered_qty"),
+        F.max("real_issue").alias("last_goods_issue"),
+        F.sum("edge_qty").cast("decimal(18,3)").alias("delivered_qty"),
     )
 
 
