@@ -620,6 +620,12 @@ def open_demand_by_zone_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return inv.open_demand_by_zone_week(p.open_lines, p.routing)
 
 
+def repack_savings_by_material(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and loose pieces breaking the current pack against the suggested pack."""
+    hist = _sales(spark, data_dir).histogram
+    return pack.repack_savings(hist, pack.suggest_pack_size(hist))
+
+
 def customs_company_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company's share of FOB and m3 per destination and year, with its FOB rank."""
     return cus.company_market_share(_customs(spark, data_dir), CompanyProfile())

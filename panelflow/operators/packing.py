@@ -166,6 +166,32 @@ def suggest_pack_size(histogram: DataFrame, rules: RepackRules = RepackRules())
     )
 
 
+def repack_savings(histogram: DataFrame, suggestions: DataFrame) -> DataFrame:
+    """Per material with a suggested pack: in-scope lines and loose pieces that break the
+    current pack against those that would break the suggested one.
+
+    Works on the quantity histogram joined to one suggestion row per material, so the cost is
+    one row per material and distinct quantity.
+    """
+    joined = histogram.join(suggestions.select("material_id", "suggested_pack"), "material_id")
+    q, pack = F.col("quantity"), F.col("pack_size")
+    suggested = F.col("suggested_pack").cast("decimal(18,3)")
+    now = F.try_mod(q, pack)
+    then = F.try_mod(q, suggested)
+    agg = joined.groupBy("material_id").agg(
+        F.max("pack_size").alias("pack_size"),
+        F.max("suggested_pack").alias("suggested_pack"),
+        F.sum("n").alias("lines_evaluated"),
+        F.sum(F.when(now != 0, F.col("n")).otherwise(0)).alias("lines_breaking_now"),
+        F.sum(F.when(then != 0, F.col("n")).otherwise(0)).alias("lines_breaking_suggested"),
+        F.sum(now * F.col("n")).cast("decimal(28,3)").alias("loose_pieces_now"),
+        F.sum(then * F.col("n")).cast("decimal(28,3)").alias("loose_pieces_suggested"),
+    )
+    return agg.withColumn(
+        "lines_saved", F.col("lines_breaking_now") - F.col("lines_breaking_suggested")
+    )
+
+
 def repack_band_cols(rules: RepackRules = RepackRules()) -> dict[str, Column]:
     """Band and rank of an order's unrounded repack rate (column ``rate``), inclusive bounds."""
     rate = F.col("rate")
