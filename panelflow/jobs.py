@@ -45,39 +45,48 @@ def _tables(spark: SparkSession, data_dir: str) -> Tables:
 
 
 def material_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit volume in m3 and unit gross and net weight in kg per material, by the lenient unit rules."""
     return mat.material_dimensions(_tables(spark, data_dir).material)
 
 
 def pack_size_by_material(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pieces per pack of each material with a pack unit entry."""
     return mat.pack_size_by_material(_tables(spark, data_dir).material)
 
 
 def min_order_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minimum order quantity per material for the configured sales organisation and channel."""
     return mat.min_order_quantity(_tables(spark, data_dir).material)
 
 
 def plant_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stocking policy and ABC class of each material at the configured plant."""
     return mat.plant_policy(_tables(spark, data_dir).material)
 
 
 def characteristic_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Greatest value of the configured classification characteristic per material, with its text."""
     return mat.characteristic_level(_tables(spark, data_dir).material)
 
 
 def modal_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most frequent whole classification tuple (levels 2 to 5) per material key."""
     return mat.modal_classification(_tables(spark, data_dir).material_class)
 
 
 def classification_conflict_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct level tuples and conflicting levels 2 and 3 per material key."""
     return mat.classification_conflict_profile(_tables(spark, data_dir).material_class)
 
 
 def material_master_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One cleaned row per material with every attribute the reports reuse."""
     t = _tables(spark, data_dir)
     return mat.material_master_dimension(t.material, t.material_class)
 
 
 def export_volume_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """m3 per base unit of each material through four ordered fallbacks, with the method used."""
     return mat.export_volume_cascade(_tables(spark, data_dir).material)
 
 
@@ -101,15 +110,18 @@ def _sales(spark: SparkSession, data_dir: str, as_of: date = REPLICA_DAY) -> Sal
 
 
 def scoped_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Domestic order lines in the reporting scope with credit status and restored net value."""
     t = _tables(spark, data_dir)
     return ord_.scoped_order_lines(t.order_header, t.order_item, REPLICA_DAY)
 
 
 def order_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per in-scope order: repaired guarantee, key account, validity and preferred dates, days left and late."""
     return ord_.order_deadlines(_tables(spark, data_dir).order_header, REPLICA_DAY)
 
 
 def ship_to_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per in-scope order and ship-to: region, logistics zone, supplying centre and truck."""
     return _sales(spark, data_dir).routing.select(
         "order_id",
         "ship_to",
@@ -124,12 +136,14 @@ def ship_to_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per in-scope line: base quantity, m3 and gross and net kg."""
     return _sales(spark, data_dir).measured_lines.select(
         "order_id", "line_no", "base_quantity", "line_m3", "gross_kg", "net_kg"
     )
 
 
 def code_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per in-scope order: sales group, channel, division and delivery block with their texts."""
     t = _tables(spark, data_dir)
     scoped = ord_.scope_orders(t.order_header, REPLICA_DAY)
     return ord_.code_descriptions(scoped, t.code_text).select(
@@ -146,39 +160,47 @@ def code_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per in-scope line: header PO, line PO with header fallback, and Incoterm."""
     return ord_.line_terms(_sales(spark, data_dir).lines)
 
 
 def first_schedule_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order line, the date of its lowest-numbered schedule entry."""
     return docs.first_schedule_date(_tables(spark, data_dir).order_item)
 
 
 def delivery_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order line: first delivery creation, last real goods issue and delivered quantity."""
     t = _tables(spark, data_dir)
     return docs.delivery_rollup(t.doc_flow, t.delivery)
 
 
 def invoice_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order line: invoice numbers and types, latest billing date and invoiced flag."""
     t = _tables(spark, data_dir)
     return docs.invoice_rollup(t.doc_flow, t.billing_header)
 
 
 def credit_note_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order line: credit notes reached through any document edge."""
     t = _tables(spark, data_dir)
     return docs.credit_note_rollup(t.doc_flow, t.billing_header)
 
 
 def return_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order line: physical returns reached through any document edge."""
     t = _tables(spark, data_dir)
     return docs.return_rollup(t.doc_flow, t.billing_header)
 
 
 def line_document_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries, invoices, credit notes and returns of each order line in one row."""
     t = _tables(spark, data_dir)
     return docs.line_document_summary(t.doc_flow, t.delivery, t.billing_header)
 
 
 def line_status_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per in-scope line: rejection code with closure flag, credit status with its text."""
     lines = _sales(spark, data_dir).lines
     return lines.withColumns(ord_.status_columns()).select(
         "order_id", "line_no", "rejection_code", "is_closure", "credit_status", "credit_text"
@@ -186,6 +208,7 @@ def line_status_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_shipment_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per in-scope line: shipping state and days from delivery creation to dispatch."""
     p = _sales(spark, data_dir)
     lines = p.lines.join(p.deliveries, "order_id line_no".split(), "left")
     return lines.select(
@@ -197,37 +220,45 @@ def line_shipment_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def on_time_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per in-scope line: whether dispatch met the preferred delivery date."""
     return _sales(spark, data_dir).classified_lines.select("order_id", "line_no", "on_time")
 
 
 def line_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per in-scope line: on-time-in-full category, key accounts judged against validity."""
     return _sales(spark, data_dir).classified_lines.select("order_id", "line_no", "fulfilment")
 
 
 def closure_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per in-scope line closed by a closure code: whether it closed unshipped, fully or partly shipped."""
     return _sales(spark, data_dir).classified_lines.select("order_id", "line_no", "closure")
 
 
 def ageing_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per in-scope line late in progress or pending: band of days late or left, with rank."""
     return _sales(spark, data_dir).classified_lines.select(
         "order_id", "line_no", "band", "band_rank"
     )
 
 
 def order_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per in-scope order: units ordered and delivered, fulfilment category and shipment state."""
     return _sales(spark, data_dir).order_results
 
 
 def truck_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per in-scope order and ship-to: volume and weight against the truck's capacity."""
     p = _sales(spark, data_dir)
     return ful.truck_utilisation(ful.order_load(p.measured_lines), p.routing)
 
 
 def stock_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per material with stock: units and m3 in five location buckets and the logistics total."""
     return _sales(spark, data_dir).stock
 
 
 def open_demand_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per in-scope line: open m3 and units spread over six urgency segments."""
     return _sales(spark, data_dir).open_lines.select(
         "order_id",
         "line_no",
@@ -240,14 +271,17 @@ def open_demand_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demand_by_material(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per material: distinct open orders, open m3 and open units."""
     return _sales(spark, data_dir).demand_by_material
 
 
 def demand_by_centre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per material and supplying centre: open m3 of the lines the centre serves."""
     return _sales(spark, data_dir).demand_by_centre
 
 
 def stock_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per in-scope line: whether the material's network logistics stock covers the line volume."""
     p = _sales(spark, data_dir)
     stock = p.stock.select("material_id", "logistics_m3")
     lines = p.measured_lines.join(stock, "material_id", "left").withColumn(
@@ -259,6 +293,7 @@ def stock_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stock_positioning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per in-scope line and ship-to: whether stock sits at the serving centre or is missing."""
     p = _sales(spark, data_dir)
     return p.positioned(p.measured_lines).select(
         "order_id",
@@ -272,11 +307,13 @@ def stock_positioning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stock_vs_demand_by_material(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per material: network logistics stock against open demand, with a cover ratio."""
     p = _sales(spark, data_dir)
     return inv.stock_vs_demand(p.stock, p.demand_by_material)
 
 
 def line_repack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per in-scope line: whether the quantity breaks the pack, quantity type, full packs and pieces."""
     return _sales(spark, data_dir).repack_lines.select(
         "order_id",
         "line_no",
@@ -290,18 +327,22 @@ def line_repack(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_repack_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per in-scope order: share of all lines needing repacking, with band and rank."""
     return pack.order_repack_rate(_sales(spark, data_dir).repack_lines)
 
 
 def pack_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per material in the repack universe: lines evaluated and share of multiples of the pack."""
     return pack.pack_profile(_sales(spark, data_dir).histogram)
 
 
 def most_frequent_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per material in the repack universe: most ordered quantity and its share of lines."""
     return pack.most_frequent_quantity(_sales(spark, data_dir).histogram)
 
 
 def suggest_pack_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per material in the repack universe: largest pack size dividing enough of its lines."""
     return pack.suggest_pack_size(_sales(spark, data_dir).histogram)
 
 
@@ -313,6 +354,7 @@ def _exports(spark: SparkSession, data_dir: str) -> ExportPlan:
 
 
 def export_lines_in_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export lines committed within the window, with padded keys, flags, dates and shipment key."""
     return _exports(spark, data_dir).window.select(
         "order_key",
         "line_key",
@@ -332,46 +374,56 @@ def export_lines_in_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blocked_line_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export line in the window: volume restored for credit-blocked lines and its origin."""
     return _exports(spark, data_dir).restored.select(
         "order_key", "line_key", "is_blocked", "restored_m3", "origin"
     )
 
 
 def first_sea_transport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order line with sea transport: earliest creation date and first transport id."""
     return _exports(spark, data_dir).transports
 
 
 def export_line_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export line in the window: production and shipping stage with its number."""
     return _exports(spark, data_dir).staged.select("order_key", "line_key", "stage", "stage_no")
 
 
 def export_order_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export order in the window: stage, distinct shipments and shipped share of volume."""
     return exp.export_order_stage(_exports(spark, data_dir).staged)
 
 
 def planning_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export line in the window: transport creation against its shipping window."""
     return _exports(spark, data_dir).planned.select(
         "order_key", "line_key", "planning", "deviation_days", "transport_id"
     )
 
 
 def last_voyage_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export order in the window: latest parsed voyage start over all its lines."""
     return exp.last_voyage_start(_exports(spark, data_dir).window)
 
 
 def export_volume_by_destination_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restored export volume by destination, committed month and line stage."""
     return exp.volume_by_destination_month(_exports(spark, data_dir).staged)
 
 
 def planning_compliance_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export lines per committed month and planning category, with mean deviation."""
     return exp.planning_by_month(_exports(spark, data_dir).planned)
 
 
 def export_date_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, parsed and unparsed values per date column of the export table."""
     return exp.date_quality(_tables(spark, data_dir).export_line)
 
 
 def export_tracking_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export tracking report: window lines with line and order results."""
     return _exports(spark, data_dir).report()
 
 
@@ -396,31 +448,38 @@ def _summary(spark: SparkSession, data_dir: str, grain: str) -> DataFrame:
 
 
 def customs_summary_destination_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The company's customs exports by destination and year."""
     return _summary(spark, data_dir, "by_destination_year")
 
 
 def customs_summary_destination_family_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The company's customs exports by destination, product family and year."""
     return _summary(spark, data_dir, "by_destination_family_year")
 
 
 def customs_summary_month_destination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The company's customs exports by raw month code and destination."""
     return _summary(spark, data_dir, "by_month_destination")
 
 
 def customs_summary_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The company's customs exports by year."""
     return _summary(spark, data_dir, "by_year")
 
 
 def customs_volume_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, the company's geometric volume against reported volume, with density."""
     return cus.volume_validation(cus.customs_detail(_customs(spark, data_dir), CompanyProfile()))
 
 
 def customs_run_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Provenance of a customs run: date, matched rows, period range and method notes."""
     detail = cus.customs_detail(_customs(spark, data_dir), CompanyProfile())
     return cus.run_notes(detail, REPLICA_DAY, CompanyProfile())
 
 
 def measure_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thickness in mm and width in inches read from each customs description."""
     return _customs(spark, data_dir).select(
         "description",
         thickness_mm("description").alias("thickness_mm"),
@@ -429,6 +488,7 @@ def measure_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geometric_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bounding-box m3 of customs rows declared in linear feet."""
     rows = _customs(spark, data_dir).withColumn("quantity", to_number("quantity"))
     return cus.with_geometric_volume(rows).select(
         "unit", "quantity", "is_linear_feet", "geometric_m3"
@@ -436,18 +496,22 @@ def geometric_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customs_implied_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market-wide kg per reported m3 by product family and year."""
     return cus.implied_density(_customs(spark, data_dir))
 
 
 def customs_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of FOB per kg by destination and year, all exporters."""
     return cus.price_quantiles(_customs(spark, data_dir))
 
 
 def customs_top_exporters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten largest exporters by FOB per destination and year."""
     return cus.top_exporters(_customs(spark, data_dir))
 
 
 def company_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matched customs rows per attribution, split by the rule that matched them."""
     return cus.match_audit(_customs(spark, data_dir), CompanyProfile())
 
 
@@ -503,6 +567,7 @@ def sales_fulfilment_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fulfilment_by_customer_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill-rate view: lines by bill-to customer, creation month and fulfilment category."""
     return sales_plan.fulfilment_by_customer_month(_sales(spark, data_dir))
 
 
@@ -526,6 +591,7 @@ def fulfilment_history_snapshots(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def replica_key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orphan rows per referential check across the replica tables."""
     t = _tables(spark, data_dir)
     return quality.replica_key_integrity(
         t.order_header, t.order_item, t.doc_flow, t.delivery, t.billing_header, t.export_line, t.material
@@ -533,22 +599,26 @@ def replica_key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stock_classification_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join coverage of one material type: classified, stocked, both, leading zeros."""
     t = _tables(spark, data_dir)
     return quality.stock_classification_coverage(t.material, t.material_class, t.stock)
 
 
 def approx_customers_by_material_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and approximate distinct ship-to customers per material and month."""
     t = _tables(spark, data_dir)
     return analytics.approx_customers_by_material_month(t.order_header, t.order_item)
 
 
 def dispatch_lead_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of days to goods issue by plant and month."""
     t = _tables(spark, data_dir)
     deliveries = docs.delivery_rollup(t.doc_flow, t.delivery)
     return analytics.dispatch_lead_time_quantiles(t.order_header, t.order_item, deliveries)
 
 
 def document_chain_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every follow-on document reachable from each root order line, with the fewest hops."""
     return document_graph.document_chain_closure(_tables(spark, data_dir).doc_flow)
 
 
@@ -556,6 +626,7 @@ def document_chain_closure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customs_volume_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated volume of customs rows whose reported volume is missing."""
     return estimation.customs_volume_imputation(_customs(spark, data_dir))
 
 
@@ -598,6 +669,7 @@ def order_line_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_documents_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incremental rollup of document edges per order line, robust to late and repeated edges."""
     root = _stream_root(spark, "line_documents_stream", data_dir)
     source = streams.stream_table(spark, data_dir, "doc_flow", max_files_per_trigger=1)
     streams.start_line_documents(source, f"{root}/table", f"{root}/checkpoint").awaitTermination()
@@ -605,6 +677,7 @@ def line_documents_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_document_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incremental count of edges and documents per hour of creation and type."""
     root = _stream_root(spark, "hourly_document_counts_stream", data_dir)
     source = streams.stream_table(spark, data_dir, "doc_flow", max_files_per_trigger=1)
     streams.start_hourly_documents(source, f"{root}/table", f"{root}/checkpoint").awaitTermination()
