@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -117,10 +117,18 @@ def read_line_documents(spark: SparkSession, table: str) -> DataFrame:
 # Documents per hour and type
 
 
+def hour_start(c: str) -> Column:
+    """The hour a zone-less event time falls in, built from its own fields so that the session
+    time zone (and its daylight-saving changes) cannot move it."""
+    t = F.col(c)
+    zero = F.lit(0)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), zero, zero)
+
+
 def hourly_document_edges(source: DataFrame) -> DataFrame:
     """Distinct edges per hour of creation, type and document, as a streaming aggregation
     behind a streaming de-duplication of repeated edges."""
-    hour = F.date_trunc("hour", "created_at").alias("hour_start")
+    hour = hour_start("created_at").alias("hour_start")
     edges = source.select(hour, "target_type", "target_id", *ORDER_LINE, "target_line")
     distinct = edges.dropDuplicates(
         ["hour_start", "target_type", "target_id", *ORDER_LINE, "target_line"]

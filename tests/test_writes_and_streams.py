@@ -112,10 +112,25 @@ def test_document_streams_equal_the_batch_rule(spark, sf0001, scratch_dir):
     got_lines = streams.read_line_documents(spark, f"{scratch_dir}/lines").select(*want_lines.columns)
     assert rows_of([tuple(r) for r in got_lines.collect()]) == rows_of([tuple(r) for r in want_lines.collect()])
 
-    hour = F.date_trunc("hour", "created_at")
+    # The wall-clock hour of the zone-less event time, computed independently of the job.
+    hour = F.to_timestamp_ntz(F.date_format("created_at", "yyyy-MM-dd HH:00:00"))
     want_hours = flow.groupBy(hour.alias("hour_start"), "target_type").agg(
         F.count_distinct("order_id", "line_no", "target_id", "target_line").alias("edges"),
         F.count_distinct("target_id").alias("documents"),
     )
     got_hours = streams.read_hourly_documents(spark, f"{scratch_dir}/hours").select(*want_hours.columns)
     assert rows_of([tuple(r) for r in got_hours.collect()]) == rows_of([tuple(r) for r in want_hours.collect()])
+
+
+def test_hour_start_ignores_the_session_time_zone(spark):
+    rows = [(dt.datetime(2026, 4, 5, 0, 30),), (dt.datetime(2026, 9, 6, 23, 59, 59),)]
+    df = spark.createDataFrame(rows, "created_at timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for zone in ("UTC", "America/Santiago"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append([r[0] for r in df.select(streams.hour_start("created_at")).collect()])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1] == [dt.datetime(2026, 4, 5, 0), dt.datetime(2026, 9, 6, 23)]
