@@ -41,8 +41,49 @@ def batch_writer(table: str, prepare: Callable[[DataFrame], DataFrame] | None =
     return write
 
 
+def snapshots_path(table: str) -> str:
+    return f"{table.rstrip('/')}/snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, table: str) -> int | None:
+    """The last batch covered by a complete snapshot of the table, if any."""
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(snapshots_path(table))
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    covered = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            covered.append(int(name.split("=", 1)[1]))
+    return max(covered) if covered else None
+
+
 def read_changes(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(changes_path(table))
+    """Rows of the table to merge: the latest complete snapshot (tagged with the last batch it
+    covers) and every batch written after it; older batches are pruned by their partition."""
+    changes = spark.read.parquet(changes_path(table))
+    upto = _latest_snapshot(spark, table)
+    if upto is None:
+        return changes
+    snapshot = spark.read.parquet(f"{snapshots_path(table)}/upto={upto}").withColumn(
+        BATCH, F.lit(upto).cast("bigint")
+    )
+    return snapshot.unionByName(changes.where(F.col(BATCH) > upto))
+
+
+def compact(spark: SparkSession, table: str, merge) -> int:
+    """Writes the merged state of everything committed so far as a new snapshot and returns
+    the last batch it covers. Readers switch to it once it is complete; a rerun rewrites the
+    same snapshot, so compaction can be repeated or interrupted safely."""
+    rows = read_changes(spark, table)
+    upto = rows.agg(F.max(BATCH)).first()[0]
+    if upto == _latest_snapshot(spark, table):
+        return upto  # nothing committed since the last snapshot
+    merged = merge(rows.where(F.col(BATCH) <= upto))
+    merged.drop(BATCH).write.mode("overwrite").parquet(f"{snapshots_path(table)}/upto={upto}")
+    return upto
 
 
 def greatest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -152,3 +152,24 @@ def read_hourly_documents(spark: SparkSession, table: str) -> DataFrame:
         F.sum("edges").cast("bigint").alias("edges"),
         F.count(F.lit(1)).alias("documents"),
     )
+
+
+# Compaction: fold every committed batch into a snapshot so reads stay proportional to the
+# state, not to the number of batches ever written.
+
+
+def compact_current_state(spark: SparkSession, table: str) -> int:
+    return changelog.compact(spark, table, lambda rows: latest_rows(rows.drop(changelog.BATCH)))
+
+
+def compact_line_documents(spark: SparkSession, table: str) -> int:
+    return changelog.compact(
+        spark, table, lambda rows: changelog.greatest_per_key(rows, ORDER_LINE, [changelog.BATCH])
+    )
+
+
+def compact_hourly_documents(spark: SparkSession, table: str) -> int:
+    key = ["hour_start", "target_type", "target_id"]
+    return changelog.compact(
+        spark, table, lambda rows: changelog.greatest_per_key(rows, key, [changelog.BATCH])
+    )

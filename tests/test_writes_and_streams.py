@@ -134,3 +134,33 @@ def test_hour_start_ignores_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert results[0] == results[1] == [dt.datetime(2026, 4, 5, 0), dt.datetime(2026, 9, 6, 23)]
+
+
+def test_compaction_keeps_the_state_and_later_batches(spark, sf0001, scratch_dir):
+    items = read_table(spark, sf0001, "order_item")
+    # Later versions of some rows, made up for the test.
+    updates = items.limit(25).withColumns(
+        {
+            "plant": F.lit("TCDC"),
+            "changed_at": F.col("changed_at") + F.expr("INTERVAL 2 DAYS"),
+        }
+    )
+    source_dir = f"{scratch_dir}/source"
+    table, checkpoint = f"{scratch_dir}/state", f"{scratch_dir}/checkpoint"
+
+    def run():
+        stream = spark.readStream.schema(items.schema).option("maxFilesPerTrigger", 1).parquet(source_dir)
+        streams.start_current_state(stream, table, checkpoint).awaitTermination()
+
+    _write_parts(spark, items, source_dir, 2)
+    run()
+    first = streams.compact_current_state(spark, table)
+    assert streams.compact_current_state(spark, table) == first
+    _write_parts(spark, updates, source_dir, 1)
+    run()
+    got = streams.read_current_state(spark, table, items.columns)
+    want = streams.latest_rows(items.unionByName(updates))
+    assert rows_of([tuple(r) for r in got.collect()]) == rows_of([tuple(r) for r in want.collect()])
+    assert streams.compact_current_state(spark, table) > first
+    again = streams.read_current_state(spark, table, items.columns)
+    assert rows_of([tuple(r) for r in again.collect()]) == rows_of([tuple(r) for r in want.collect()])
