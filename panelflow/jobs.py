@@ -693,6 +693,11 @@ def open_demand_by_zone_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return inv.open_demand_by_zone_week(p.open_lines, p.routing)
 
 
+def export_shipment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Booked and shipped export lines per shipment key: lines, orders, m3 and dates."""
+    return exp.shipment_summary(_exports(spark, data_dir).staged)
+
+
 def repack_savings_by_material(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and loose pieces breaking the current pack against the suggested pack."""
     hist = _sales(spark, data_dir).histogram
