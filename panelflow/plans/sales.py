@@ -337,30 +337,38 @@ class SalesPlan:
         """The full order-line report: line results, order rollups repeated per line, stock,
         demand and pack analysis of the material.
 
-        The line table meets its per-order tables (order figures, code texts, routing) on the
-        order, then one per-material table on the material, then the bill-to names: three
-        exchanges of the line table whatever the number of attached columns.
+        The line table meets its per-order tables (order figures, code texts and bill-to name,
+        routing) on the order, then one per-material table on the material: two exchanges of
+        the line table whatever the number of attached columns. The bill-to name is attached to
+        the order headers, which are far fewer than lines.
         """
         lines = self.line_results
-        headers = self.headers.select("order_id", "sales_group", "channel", "division", "delivery_block")
-        texts = ord_.code_descriptions(headers, self.t.code_text, self.rules).drop(
-            "sales_group", "channel", "division", "delivery_block"
+        headers = self.headers.select(
+            "order_id",
+            "sales_group",
+            "channel",
+            "division",
+            "delivery_block",
+            F.array_min("bill_to_ids").alias("bill_to"),
         )
         bill_to = self.t.customer_master.select(
             F.col("customer_id").alias("bill_to"), F.col("name").alias("bill_to_name")
         )
+        order_texts = (
+            ord_.code_descriptions(headers, self.t.code_text, self.rules)
+            .join(bill_to, "bill_to", "left")
+            .drop("sales_group", "channel", "division", "delivery_block", "bill_to")
+        )
         hist = pack.quantity_histogram(lines)
         profile = pack.material_pack_profile(hist).join(
             pack.suggest_pack_size(hist, self.rules.repack), "material_id", "left"
         )
         per_order = (
             lines.join(self.order_figures, "order_id", "left")
-            .join(texts, "order_id", "left")
+            .join(order_texts, "order_id", "left")
             .join(self.routing, "order_id", "left")
         )
-        out = self.with_material_view(per_order, self.material_view(lines, profile)).join(
-            bill_to, "bill_to", "left"
-        )
+        out = self.with_material_view(per_order, self.material_view(lines, profile))
         scoped = {c: F.when(F.col("in_scope"), F.col(c)) for c in PACK_PROFILE_COLUMNS}
         out = out.withColumns(scoped).withColumns(
             {
