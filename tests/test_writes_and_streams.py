@@ -164,3 +164,19 @@ def test_compaction_keeps_the_state_and_later_batches(spark, sf0001, scratch_dir
     assert streams.compact_current_state(spark, table) > first
     again = streams.read_current_state(spark, table, items.columns)
     assert rows_of([tuple(r) for r in again.collect()]) == rows_of([tuple(r) for r in want.collect()])
+
+
+def test_document_stream_compaction_keeps_results(spark, sf0001, scratch_dir):
+    flow = read_table(spark, sf0001, "doc_flow")
+    source_dir = f"{scratch_dir}/flow"
+    _write_parts(spark, flow, source_dir, 2)
+    for start, compact, read, name in (
+        (streams.start_line_documents, streams.compact_line_documents, streams.read_line_documents, "lines"),
+        (streams.start_hourly_documents, streams.compact_hourly_documents, streams.read_hourly_documents, "hours"),
+    ):
+        stream = spark.readStream.schema(flow.schema).option("maxFilesPerTrigger", 1).parquet(source_dir)
+        start(stream, f"{scratch_dir}/{name}", f"{scratch_dir}/ck_{name}").awaitTermination()
+        before = rows_of([tuple(r) for r in read(spark, f"{scratch_dir}/{name}").collect()])
+        compact(spark, f"{scratch_dir}/{name}")
+        after = rows_of([tuple(r) for r in read(spark, f"{scratch_dir}/{name}").collect()])
+        assert before == after
