@@ -108,3 +108,12 @@ def test_cluster_settings_scale_partitions_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 120
     assert int(large["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_command_line_lists_every_job(capsys):
+    from panelflow.__main__ import available_jobs, main
+
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out.strip().splitlines()
+    assert len(listed) == len(available_jobs()) >= 80
+    assert main(["no_such_job", "/in", "/out"]) == 2
