@@ -1,6 +1,6 @@
 """Command line: run one job over a folder of input tables and write its result as Parquet.
 
-    spark-submit --py-files panelflow.zip -m panelflow JOB DATA_DIR OUTPUT_DIR [--input-gb N]
+    spark-submit --py-files panelflow.zip panelflow/__main__.py JOB DATA_DIR OUTPUT_DIR [--input-gb N]
     python -m panelflow --list
 """
 
