@@ -8,6 +8,7 @@ footer is a metadata operation; column pruning and filter pushdown still reach t
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -190,8 +191,18 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Reads one input table from ``data_dir`` with its declared schema enforced."""
-    return conform(spark.read.parquet(table_path(data_dir, name)), name)
+    """Reads one input table from ``data_dir`` with its declared schema enforced.
+
+    The table is ``<data_dir>/<name>.parquet`` (a file or a folder of files) or, failing that,
+    a folder ``<data_dir>/<name>``.
+    """
+    try:
+        df = spark.read.parquet(table_path(data_dir, name))
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}")
+    return conform(df, name)
 
 
 class Tables:

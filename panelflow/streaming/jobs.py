@@ -31,8 +31,8 @@ def stream_table(
 ) -> DataFrame:
     """Reads one input table as a file stream with its declared schema.
 
-    A table stored as a folder of Parquet files is streamed file by file; a table stored as one
-    file is picked out of ``data_dir`` with a glob filter.
+    A table stored as a folder of Parquet files (``<name>.parquet`` or ``<name>``) is streamed
+    file by file; a table stored as one file is picked out of ``data_dir`` with a glob filter.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
@@ -40,6 +40,8 @@ def stream_table(
     path = table_path(data_dir, name)
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return reader.parquet(f"{data_dir.rstrip('/')}/{name}")
     if fs.getFileStatus(jvm_path).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)

@@ -138,3 +138,10 @@ def test_hot_material_is_combined_before_the_exchange(spark):
     assert hist.count() == 4
     plan = hist._jdf.queryExecution().executedPlan().toString()
     assert "partial_count" in plan
+
+
+def test_tables_may_be_folders_without_suffix(spark, sf0001, scratch_dir):
+    from panelflow.sources.tables import read_table
+
+    read_table(spark, sf0001, "stock").write.parquet(f"{scratch_dir}/stock")
+    assert read_table(spark, scratch_dir, "stock").count() == read_table(spark, sf0001, "stock").count()
