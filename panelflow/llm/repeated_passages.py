@@ -26,6 +26,8 @@ from panelflow.llm.text_arrays import RangeHash, text_bytes
 LENGTH, BLOCK, ANCHOR = 100, 25, 37
 #: Windows cut at once; a place among them and their anchors fits the low bits of a hash.
 _WINDOWS, _PLACE_BITS = 1 << 22, 23
+#: Units that a task gathers before it looks for repeats among them.
+_UNITS = 300_000
 _UNIT = np.dtype([("anchor", "u4"), ("text", "u8"), ("doc", "i8"), ("start", "u4"), ("windows", "u1")])
 _SPAN = np.dtype([("doc", "i8"), ("start", "u4"), ("windows", "u1"), ("anchor", "u4")])
 _TEXT = np.dtype([("doc", "i8"), ("start", "u4"), ("windows", "u1"), ("bytes", "u1", LENGTH + LENGTH - ANCHOR)])
@@ -110,22 +112,25 @@ def _compare_units(docs: DataFrame, buckets: int) -> DataFrame:
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, found = batch.column("doc_id").to_numpy(zero_copy_only=False), [np.zeros(0, _UNIT)]
+            ids, found = batch.column("doc_id").to_numpy(zero_copy_only=False), []
             for first, last, data, offsets in text_bytes(batch.column("text")):
                 owner, start, windows, anchor, text = cut_units(data, offsets)
                 units = np.zeros(len(owner), dtype=_UNIT)
                 units["doc"], units["start"], units["windows"] = ids[first + owner], start, windows
                 units["anchor"], units["text"] = anchor & np.uint64(0xFFFFFFFF), text
                 found.append(units)
-            # What repeats within the batch is settled here; only first units leave it.
-            units, first = _first_of(np.concatenate(found))
-            rows = list(pack(units["anchor"][first].astype(np.uint64) << np.uint64(17), units[first], buckets))
-            if not first.all():
-                rows.append((-1 - int(units["doc"][~first][0] % buckets), _spans(units[~first]).tobytes()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([b for b, _ in rows], pa.int64()), pa.array([v for _, v in rows], pa.binary())],
-                names=["bucket", "records"],
-            )
+                if last < len(ids) and sum(map(len, found)) < _UNITS:
+                    continue
+                # What repeats among these is settled here; only first units leave the task.
+                units, first = _first_of(np.concatenate(found))
+                found = []
+                rows = list(pack(units["anchor"][first].astype(np.uint64) << np.uint64(17), units[first], buckets))
+                if not first.all():
+                    rows.append((-1 - int(units["doc"][~first][0] % buckets), _spans(units[~first]).tobytes()))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([b for b, _ in rows], pa.int64()), pa.array([v for _, v in rows], pa.binary())],
+                    names=["bucket", "records"],
+                )
 
     def judge(table: pa.Table) -> pa.Table:
         values = table.column("records").to_pylist()

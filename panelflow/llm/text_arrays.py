@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 _FACTOR = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
 #: ASCII white space: space and the controls from tab to carriage return.
@@ -31,14 +31,18 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x
 
 
-@lru_cache(maxsize=4)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    def powers(base: int) -> np.ndarray:
-        steps = np.full(size, base, dtype=np.uint64)
-        steps[0] = 1
-        return np.multiply.accumulate(steps)
+_powers: list[np.ndarray] = [np.ones(1, np.uint64)] * 2
 
-    return powers(_FACTOR), powers(pow(_FACTOR, -1, 1 << 64))
+
+def _powers_to(size: int) -> list[np.ndarray]:
+    """Powers of the factor and of its inverse; the tables are kept and grow with the longest array."""
+    if size > len(_powers[0]):
+        length = 1 << (size - 1).bit_length()
+        for k, base in enumerate((_FACTOR, pow(_FACTOR, -1, 1 << 64))):
+            _powers[k] = np.full(length, base, dtype=np.uint64)
+            _powers[k][0] = 1
+            np.multiply.accumulate(_powers[k], out=_powers[k])
+    return _powers
 
 
 @lru_cache(maxsize=2)
@@ -53,8 +57,7 @@ class RangeHash:
     """Hashes of byte ranges of one array."""
 
     def __init__(self, data: np.ndarray, fold_case: bool = False):
-        size = 1 << max(21, int(len(data)).bit_length())
-        powers, self._inverse = _powers(size)
+        powers, self._inverse = _powers_to(len(data) + 1)
         self._sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(_byte_values(fold_case)[data] * powers[: len(data)], out=self._sums[1:])
 
