@@ -42,18 +42,34 @@ def _grams(texts: pa.ChunkedArray, order: int) -> tuple[np.ndarray, list[np.ndar
     return owner, grams
 
 
-def _distinct(grams: list[np.ndarray], tables: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct n-grams by table and hash, their counts and their tables.
+def _groups(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the values in order, equal ones in sequence, and where a new value begins.
 
-    The hash 2 stands for any word, so that its count is the number of words.
+    Value and place are sorted as one number, which is much faster than sorting places by value;
+    the lowest bits of a value give way to its place.
     """
-    found, counts = np.unique(np.concatenate(grams), return_counts=True)
-    if len(found) and found[0] == 0:
-        found, counts = found[1:], counts[1:]
-    found, counts = np.append(np.uint64(2), found), np.append(len(grams[0]), counts)
-    table = (found >> np.uint64(8 * KEY_BYTES)) % np.uint64(tables)
-    order = np.lexsort((found, table))
-    return found[order], counts[order], table[order].astype(np.int64)
+    bits = np.uint64(max(1, len(values).bit_length()))
+    both = np.sort((values >> bits << bits) | np.arange(len(values), dtype=np.uint64))
+    value = both >> bits
+    new = np.append(True, value[1:] != value[:-1]) if len(both) else np.zeros(0, bool)
+    return (both & np.uint64((1 << int(bits)) - 1)).astype(np.int64), np.flatnonzero(new)
+
+
+def _pack(counts: np.ndarray) -> bytes:
+    """Mostly small counts, a byte each; larger ones follow."""
+    return np.minimum(counts, 255).astype(np.uint8).tobytes() + counts[counts >= 255].astype(np.int64).tobytes()
+
+
+def _unpack(data: bytes, count: int) -> np.ndarray:
+    counts = np.frombuffer(data, np.uint8, count).astype(np.int64)
+    counts[counts == 255] = np.frombuffer(data, np.int64, offset=count)
+    return counts
+
+
+def _tables(found: np.ndarray, tables: int) -> np.ndarray:
+    """Bounds of the tables, which are ranges of hashes, among sorted hashes."""
+    table = ((found >> np.uint64(32)) * np.uint64(tables) >> np.uint64(32)).astype(np.int64)
+    return np.searchsorted(table, np.arange(tables + 1))
 
 
 def backoff_scores(docs: DataFrame, order: int = 3) -> DataFrame:
@@ -71,47 +87,59 @@ def backoff_scores(docs: DataFrame, order: int = 3) -> DataFrame:
     dealt = docs.select(F.pmod(F.xxhash64(F.lit("chunk"), "doc_id"), F.lit(chunks)).alias("chunk"), "doc_id", "text")
 
     def count(texts: pa.Table) -> pa.Table:
-        found, counts, table = _distinct(_grams(texts.column("text"), order)[1], tables)
-        cuts = np.flatnonzero(np.append(True, table[1:] != table[:-1]))
-        spans = list(zip(cuts.tolist(), np.append(cuts[1:], len(table)).tolist()))
-        keys = np.ascontiguousarray(found.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES])
-        return pa.table({
-            "table": table[cuts],
-            "chunk": pa.array([texts.column("chunk")[0].as_py()] * len(cuts), pa.int64()),
-            "grams": pa.array([keys[a:b].tobytes() for a, b in spans], pa.binary()),
-            "counts": pa.array([counts[a:b].astype(np.uint32).tobytes() for a, b in spans], pa.binary()),
-        })
+        rows, chunk = [], texts.column("chunk")[0].as_py()
+        owner, grams = _grams(texts.column("text"), order)
+        for n, own in enumerate(grams):
+            place, new = _groups(own)
+            found, counts = own[place[new]], np.diff(np.append(new, len(own)))
+            bounds = _tables(found, tables)
+            keys = np.ascontiguousarray(found.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES])
+            rows += [
+                (int(t), chunk, n, keys[bounds[t] : bounds[t + 1]].tobytes(), _pack(counts[bounds[t] : bounds[t + 1]]))
+                for t in np.flatnonzero(np.diff(bounds))
+            ]
+        # The number of words, for all chunks to know, as an n-gram that no run of words has.
+        rows.append((0, chunk, order, bytes([2] + [0] * (KEY_BYTES - 1)), _pack(np.array([len(owner)]))))
+        names = ("table", "chunk", "n", "grams", "counts")
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
+        return pa.table({name: pa.array(column, kind) for name, kind, column in zip(names, kinds, zip(*rows))})
 
     def total(rows: pa.Table) -> pa.Table:
-        keys = np.frombuffer(b"".join(rows.column("grams").to_pylist()), np.uint8).reshape(-1, KEY_BYTES)
-        wide = np.zeros((len(keys), 8), dtype=np.uint8)
-        wide[:, :KEY_BYTES] = keys
-        own = [np.frombuffer(c, np.uint32) for c in rows.column("counts").to_pylist()]
-        _, gram = np.unique(wide.view("<u8").ravel(), return_inverse=True)
-        counts = np.concatenate(own).astype(np.int64)
-        elsewhere = np.bincount(gram, weights=counts).astype(np.int64)[gram] - counts
-        cuts = np.cumsum([0, *map(len, own)])
-        return pa.table({
-            "chunk": rows.column("chunk"), "table": rows.column("table"),
-            "elsewhere": pa.array([elsewhere[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
-        })
+        keys = [np.frombuffer(g, np.uint8).reshape(-1, KEY_BYTES) for g in rows.column("grams").to_pylist()]
+        counts = np.concatenate([_unpack(c, len(k)) for c, k in zip(rows.column("counts").to_pylist(), keys)])
+        wide = np.zeros((len(counts), 8), dtype=np.uint8)
+        wide[:, 8 - KEY_BYTES :] = np.concatenate(keys)
+        place, new = _groups(wide.view("<u8").ravel())
+        sums = np.add.reduceat(counts[place], new)
+        elsewhere = np.empty_like(counts)
+        elsewhere[place] = np.repeat(sums, np.diff(np.append(new, len(place)))) - counts[place]
+        cuts = np.cumsum([0, *map(len, keys)])
+        return rows.select(["chunk", "table", "n"]).append_column(
+            "elsewhere", pa.array([_pack(elsewhere[a:b]) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
+        )
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         owner, grams = _grams(texts.column("text"), order)
-        found, counts, _ = _distinct(grams, tables)
-        answers = answers.sort_by("table")
-        everywhere = counts + np.frombuffer(b"".join(answers.column("elsewhere").to_pylist()), np.int64)
-        by_hash = np.argsort(found)
-        found, everywhere = found[by_hash], everywhere[by_hash]
-        words = np.bincount(owner, minlength=len(texts))
+        answer = {(r["n"], r["table"]): r["elsewhere"] for r in answers.select(["n", "table", "elsewhere"]).to_pylist()}
         others = []
-        for own in grams:
-            at = np.searchsorted(found, own)
-            pair = at * np.int64(len(texts)) + owner
-            _, same, repeats = np.unique(pair, return_inverse=True, return_counts=True)
-            others.append(np.where(own > 0, everywhere[np.minimum(at, len(found) - 1)] - repeats[same], 0))
-        n = everywhere[np.searchsorted(found, np.uint64(2))] - words[owner]
-        logs = np.log(np.maximum(others[0], 1) / np.maximum(n, 1)) + (order - 1) * np.log(PENALTY)
+        for n, own in enumerate(grams):
+            place, new = _groups(own)
+            bounds = _tables(own[place[new]], tables)
+            sizes = np.diff(bounds)
+            elsewhere = np.concatenate([np.zeros(0, np.int64), *(_unpack(answer[n, int(t)], sizes[t]) for t in np.flatnonzero(sizes))])
+            lengths = np.diff(np.append(new, len(own)))
+            # Equal n-grams of one text stand in sequence; the others of the chunk count as well.
+            text = owner[place]
+            fresh = np.append(True, text[1:] != text[:-1]) if len(text) else np.zeros(0, bool)
+            fresh[new] = True
+            runs = np.flatnonzero(fresh)
+            same = np.repeat(np.diff(np.append(runs, len(own))), np.diff(np.append(runs, len(own))))
+            count = np.empty(len(own), dtype=np.int64)
+            count[place] = np.repeat(elsewhere + lengths, lengths) - same
+            others.append(np.where(own > 0, count, 0))
+        words = np.bincount(owner, minlength=len(texts))
+        size = int(_unpack(answer[order, 0], 1)[0]) + len(owner) - words[owner]
+        logs = np.log(np.maximum(others[0], 1) / np.maximum(size, 1)) + (order - 1) * np.log(PENALTY)
         for k in range(1, order):
             history = np.append(0, others[k - 1][:-1])
             known = others[k] > 0
@@ -121,7 +149,7 @@ def backoff_scores(docs: DataFrame, order: int = 3) -> DataFrame:
             "log_score": np.bincount(owner, weights=logs, minlength=len(texts)).astype(np.float64),
         })
 
-    kinds = "table long, chunk long, grams binary, counts binary", "chunk long, table long, elsewhere binary"
+    kinds = "table long, chunk long, n long, grams binary, counts binary", "chunk long, table long, n long, elsewhere binary"
     answers = dealt.groupBy("chunk").applyInArrow(count, kinds[0]).groupBy("table").applyInArrow(total, kinds[1])
     scored = dealt.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         score, f"doc_id {id_type}, n_words long, log_score double"
