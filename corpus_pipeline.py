@@ -15,6 +15,7 @@ from panelflow.llm import jobs
 from panelflow.llm.decontamination import without_leaks
 from panelflow.llm.repeated_passages import without_repeats
 from panelflow.llm.similarity_join import similar_groups
+from panelflow.llm.staging import join_few, stage
 from panelflow.llm.toxicity import without_toxic
 from panelflow.sources.sinks import output_root
 
@@ -29,10 +30,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Rows without an id are kept. Of rows that repeat an id one is kept.
     """
-    groups = similar_groups(docs, words=5, percent=80)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where(F.col("doc_id").isNull()))
+    groups = stage(similar_groups(docs, words=5, percent=80), "groups")
+    copies = stage(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct(), "copies")
+    firsts = groups.where(F.col("doc_id") == F.col("component_id"))
+    repeated = stage(firsts.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    kept = join_few(docs, copies, "doc_id", "left_anti")
+    once = join_few(kept, repeated, "doc_id", "left_anti")
+    return once.unionByName(join_few(kept, repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,7 +67,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Applies all stages to the documents of a folder; each is written and read again by the next."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     folder = f"{output_root(spark)}/_staging/corpus-{uuid.uuid4().hex}"
-    for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
+    for number, (_, apply) in enumerate(STAGES):
+        apply(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
     return docs

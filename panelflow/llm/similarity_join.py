@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from panelflow.llm.components import connected_components
 from panelflow.llm.records import bucket_count, pack, unpack
-from panelflow.llm.staging import stage
+from panelflow.llm.staging import join_few, stage
 from panelflow.llm.text_arrays import RangeHash, mix, shingle_hashes, text_bytes, word_spans
 
 #: Bytes of text of one neighbourhood that one task compares; larger ones are compared in blocks.
@@ -108,7 +108,8 @@ def _neighbours(docs: DataFrame, words: int, percent: int) -> DataFrame:
             # A part common in the batch leaves it once; its other sets are linked right here.
             pairs, hub = star(pairs)
             own = hub == np.arange(len(pairs))
-            rows = list(pack(pairs["part"][own], pairs[own], buckets))
+            by_set = np.flatnonzero(own)[np.argsort(pairs["set"][own], kind="stable")]  # compresses better
+            rows = list(pack(pairs["part"][by_set], pairs[by_set], buckets))
             local = np.unique(np.stack([pairs["set"][~own], pairs["set"][hub[~own]]], axis=1), axis=0)
             rows += [(-1 - int(local[0, 0] % np.uint64(buckets)), local.tobytes())] if len(local) else []
             yield pa.RecordBatch.from_arrays(
@@ -236,8 +237,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     edges = stage(_neighbours(docs, words, percent), "shared-parts")
     hoods = connected_components(edges).withColumnRenamed("node", "set").withColumnRenamed("root", "hood")
     one_each = described.groupBy("set").agg(F.min("doc_id").alias("doc_id"))
-    chosen = hoods.join(one_each, "set")
-    texts = docs.join(chosen, "doc_id").select("hood", "set", "text")
+    chosen = stage(hoods.join(one_each, "set"), "neighbours")
+    texts = join_few(docs, chosen, "doc_id", "inner").select("hood", "set", "text")
     links = stage(_links(stage(texts, "neighbourhoods"), words, percent), "similar-pairs")
     groups = connected_components(links).withColumnRenamed("node", "set")
     joined = described.join(groups, "set", "left").withColumn("root", F.coalesce("root", "set"))
