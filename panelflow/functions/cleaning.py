@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 # thousands separator.
 PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # 'YYYY-MM-DD', optionally followed by a time that is ignored, or 'YYYYMMDD'.
-ISO_DATE_PREFIX = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})([ T].*)?$"
+ISO_DATE_PREFIX = (
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
+    r"([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}([.,][0-9]+)?)?( ?(Z|[+-][0-9]{2}:?[0-9]{2}))?)?$"
+)
 COMPACT_DATE = r"^[0-9]{8}$"
 # 'YYYYMM' with a month from 01 to 12.
 YEAR_MONTH = r"^[0-9]{4}(0[1-9]|1[0-2])$"

@@ -33,7 +33,7 @@ from panelflow.plans import sales as sales_plan
 from panelflow.plans.sales import SalesPlan
 from panelflow.plans import stock as stock_plan
 from panelflow.sources.sinks import output_root, write_partitioned, write_table
-from panelflow.sources.tables import SCHEMAS, Tables
+from panelflow.sources.tables import SCHEMAS, Tables, table_path
 from panelflow.streaming import jobs as streams
 
 
@@ -654,32 +654,43 @@ def lost_sale_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 # Incremental jobs
 
 
-def _stream_root(spark: SparkSession, name: str, data_dir: str) -> str:
-    """Table and checkpoint folder of one incremental job over one input folder."""
-    source = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+def _stream_root(spark: SparkSession, name: str, data_dir: str, table: str) -> str:
+    """Table and checkpoint folder of one incremental job over one input table.
+
+    A table stored as a folder grows by new files, which the job takes up where it stopped. A table
+    stored as one file changes only when that file is replaced; the stream would take the new file
+    for one already read, so the file's time and length are part of the folder's name.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, table))
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    version = ""
+    if fs.exists(path) and fs.getFileStatus(path).isFile():
+        status = fs.getFileStatus(path)
+        version = f"|{status.getModificationTime()}|{status.getLen()}"
+    source = hashlib.sha1((data_dir.rstrip("/") + version).encode()).hexdigest()[:12]
     return f"{output_root(spark)}/streams/{name}/{source}"
 
 
 def order_line_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merges the order item rows, read as a stream, into the current-state table."""
-    root = _stream_root(spark, "order_line_current_state", data_dir)
-    source = streams.stream_table(spark, data_dir, "order_item", max_files_per_trigger=1)
+    root = _stream_root(spark, "order_line_current_state", data_dir, "order_item")
+    source = streams.stream_table(spark, data_dir, "order_item")
     streams.start_current_state(source, f"{root}/table", f"{root}/checkpoint").awaitTermination()
     return streams.read_current_state(spark, f"{root}/table", SCHEMAS["order_item"].fieldNames())
 
 
 def line_documents_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incremental rollup of document edges per order line, robust to late and repeated edges."""
-    root = _stream_root(spark, "line_documents_stream", data_dir)
-    source = streams.stream_table(spark, data_dir, "doc_flow", max_files_per_trigger=1)
+    root = _stream_root(spark, "line_documents_stream", data_dir, "doc_flow")
+    source = streams.stream_table(spark, data_dir, "doc_flow")
     streams.start_line_documents(source, f"{root}/table", f"{root}/checkpoint").awaitTermination()
     return streams.read_line_documents(spark, f"{root}/table")
 
 
 def hourly_document_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incremental count of edges and documents per hour of creation and type."""
-    root = _stream_root(spark, "hourly_document_counts_stream", data_dir)
-    source = streams.stream_table(spark, data_dir, "doc_flow", max_files_per_trigger=1)
+    root = _stream_root(spark, "hourly_document_counts_stream", data_dir, "doc_flow")
+    source = streams.stream_table(spark, data_dir, "doc_flow")
     streams.start_hourly_documents(source, f"{root}/table", f"{root}/checkpoint").awaitTermination()
     return streams.read_hourly_documents(spark, f"{root}/table")
 

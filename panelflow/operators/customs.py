@@ -361,13 +361,15 @@ def company_market_share(customs: DataFrame, company: CompanyProfile = CompanyPr
         F.coalesce(F.sum("fob_usd"), F.lit(0.0)).alias("fob_usd"),
         F.coalesce(F.sum("volume_m3"), F.lit(0.0)).alias("m3"),
     )
+    # Rows without a tax id belong to the market but are no exporter of their own.
     w = Window.partitionBy("destination", "year")
+    named = Window.partitionBy("destination", "year", F.col("exporter").isNull())
     ranked = per_exporter.withColumns(
         {
             "market_fob": F.sum("fob_usd").over(w),
             "market_m3": F.sum("m3").over(w),
-            "exporters": F.count(F.lit(1)).over(w),
-            "fob_rank": F.rank().over(w.orderBy(F.col("fob_usd").desc())),
+            "exporters": F.count("exporter").over(w),
+            "fob_rank": F.rank().over(named.orderBy(F.col("fob_usd").desc())),
         }
     )
     own = ranked.where(F.col("exporter") == "__company__")

@@ -35,12 +35,12 @@ def _first_reach(rows: DataFrame, hops: int) -> DataFrame:
     )
 
 
-def document_chain_closure(flow: DataFrame, max_rounds: int = 64) -> DataFrame:
+def document_chain_closure(flow: DataFrame) -> DataFrame:
     """Every document reachable from each root order line, with the fewest hops and the type
     of an edge reaching it at that distance (the least letter if several).
 
-    Roots are source lines that are never a target. ``max_rounds`` only guards against a
-    runaway loop; a chain longer than it raises instead of returning a truncated result.
+    Roots are source lines that are never a target. Chains may have any length: every round
+    keeps only documents not reached before, so the search ends, cycles or not.
     """
     spark = flow.sparkSession
     ensure_checkpoint_dir(spark)
@@ -65,8 +65,6 @@ def document_chain_closure(flow: DataFrame, max_rounds: int = 64) -> DataFrame:
         new = _first_reach(reached.join(visited, ROOT + NODE, "left_anti"), hops).checkpoint()
         if new.isEmpty():
             break
-        if hops > max_rounds:
-            raise RuntimeError(f"document chains longer than {max_rounds} edges")
         levels.append(new)
         frontier = new
     reached_all = levels[0]

@@ -63,11 +63,12 @@ def open_demand(lines: DataFrame, as_of, rules: SalesRules = SalesRules()) -> Da
 
     ``lines`` carries ``valid_until``, ``preferred``, ``last_goods_issue``, ``base_quantity``
     and ``unit_m3``. A line is open while it is valid and unshipped, rejected or not.
+    A line whose material is unknown has no volume.
     """
     as_of = F.lit(as_of).cast("date")
     is_open = (F.col("valid_until") >= as_of) & F.col("last_goods_issue").isNull()
     open_units = F.when(is_open, F.col("base_quantity")).otherwise(F.lit(0.0))
-    open_m3 = F.when(is_open, F.col("base_quantity") * F.col("unit_m3")).otherwise(F.lit(0.0))
+    open_m3 = F.when(is_open, F.col("base_quantity") * F.coalesce("unit_m3", F.lit(0.0))).otherwise(F.lit(0.0))
     days = F.datediff(F.col("preferred"), as_of)
     segment = F.lit(len(rules.day_cuts) + 1)
     for i, cut in reversed(list(enumerate(rules.day_cuts, start=1))):

@@ -182,14 +182,14 @@ def code_descriptions(
 ) -> DataFrame:
     """Sales group, channel, division and delivery block with their texts in one language.
 
-    ``code_text`` is a fixed-size table, so each domain is broadcast to the header rows.
+    A code without a text in that language has a NULL text.
     """
     out = header
     for domain in ("sales_group", "channel", "division", "delivery_block"):
         texts = code_text.where(
             (F.col("domain") == domain) & (F.col("language") == rules.language)
         ).select(F.col("code").alias(domain), F.col("text").alias(f"{domain}_text"))
-        out = out.join(F.broadcast(texts), domain, "left")
+        out = out.join(texts, domain, "left")
     return out
 
 

@@ -16,8 +16,8 @@ WITH rows AS (
     FROM rows WHERE year IS NOT NULL AND destination IS NOT NULL
     GROUP BY ALL
 ), ranked AS (
-    SELECT *, sum(fob) OVER w AS market_fob, sum(m3) OVER w AS market_m3, count(*) OVER w AS exporters,
-           rank() OVER (PARTITION BY destination, year ORDER BY fob DESC) AS fob_rank
+    SELECT *, sum(fob) OVER w AS market_fob, sum(m3) OVER w AS market_m3, count(exporter) OVER w AS exporters,
+           rank() OVER (PARTITION BY destination, year, exporter IS NULL ORDER BY fob DESC) AS fob_rank
     FROM per
     WINDOW w AS (PARTITION BY destination, year)
 )

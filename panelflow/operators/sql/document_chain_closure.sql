@@ -12,7 +12,6 @@ WITH RECURSIVE edges AS (
     UNION
     SELECT w.root_id, w.root_line, e.target_id, e.target_line, e.target_type, w.hops + 1
     FROM walk w JOIN edges e ON e.src_id = w.node_id AND e.src_line = w.node_line
-    WHERE w.hops < 12
 ), best AS (
     SELECT root_id, root_line, node_id, min(hops) AS hops FROM walk GROUP BY ALL
 )

@@ -16,10 +16,15 @@ def cluster_settings(
     cores_per_executor: int,
     partition_bytes: int = 256 * MB,
     broadcast_bytes: int = 64 * MB,
+    shuffled_share: float = 0.1,
 ) -> dict[str, str]:
-    """Spark settings for a run that reads ``input_bytes`` on the given cluster."""
+    """Spark settings for a run that reads ``input_bytes`` on the given cluster.
+
+    ``shuffled_share`` is the part of the input that the largest exchange carries; the jobs read
+    few of the columns and aggregate before they exchange.
+    """
     slots = max(1, executors * cores_per_executor)
-    partitions = max(3 * slots, -(-input_bytes // partition_bytes))
+    partitions = max(3 * slots, -(-int(input_bytes * shuffled_share) // partition_bytes))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

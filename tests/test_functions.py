@@ -106,7 +106,7 @@ def test_cluster_settings_scale_partitions_with_input():
     small = cluster_settings(10 * 1024**3, executors=10, cores_per_executor=4)
     large = cluster_settings(100 * 1024**4, executors=1000, cores_per_executor=8)
     assert int(small["spark.sql.shuffle.partitions"]) == 120
-    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
+    assert int(large["spark.sql.shuffle.partitions"]) == 40_960
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
 
 
