@@ -27,6 +27,8 @@ BLOCK_BYTES = 24 << 20
 #: Parts beyond the least number, so that empty parts need no hash.
 SPARE_PARTS = 2
 _PAIR = np.dtype([("part", np.uint64), ("set", np.uint64)])
+#: The same between tasks: five bytes of a part's hash tell it from others of its bucket.
+_SENT = np.dtype([("low", "u4"), ("high", "u1"), ("set", "u8")])
 
 
 def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -109,7 +111,10 @@ def _neighbours(docs: DataFrame, words: int, percent: int) -> DataFrame:
             pairs, hub = star(pairs)
             own = hub == np.arange(len(pairs))
             by_set = np.flatnonzero(own)[np.argsort(pairs["set"][own], kind="stable")]  # compresses better
-            rows = list(pack(pairs["part"][by_set], pairs[by_set], buckets))
+            sent = np.zeros(len(by_set), dtype=_SENT)
+            sent["low"], sent["high"] = pairs["part"][by_set] & np.uint64(0xFFFFFFFF), pairs["part"][by_set] >> np.uint64(56)
+            sent["set"] = pairs["set"][by_set]
+            rows = list(pack(pairs["part"][by_set], sent, buckets))
             local = np.unique(np.stack([pairs["set"][~own], pairs["set"][hub[~own]]], axis=1), axis=0)
             rows += [(-1 - int(local[0, 0] % np.uint64(buckets)), local.tobytes())] if len(local) else []
             yield pa.RecordBatch.from_arrays(
@@ -122,7 +127,11 @@ def _neighbours(docs: DataFrame, words: int, percent: int) -> DataFrame:
         if table.column("bucket")[0].as_py() < 0:
             edges = np.frombuffer(b"".join(values), dtype=np.uint64).reshape(-1, 2)
         else:
-            pairs, hub = star(unpack(values, _PAIR))
+            sent = unpack(values, _SENT)
+            pairs = np.zeros(len(sent), dtype=_PAIR)
+            pairs["part"] = sent["low"] | (sent["high"].astype(np.uint64) << np.uint64(32))
+            pairs["set"] = sent["set"]
+            pairs, hub = star(pairs)
             rest = hub != np.arange(len(pairs))
             edges = np.stack([pairs["set"][rest], pairs["set"][hub[rest]]], axis=1)
         edges = np.unique(edges, axis=0).view(np.int64)
@@ -229,17 +238,20 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         for batch in batches:
             sets = [(len(own), int(set_key(own).view(np.int64)) if len(own) else None) for own in shingle_sets(batch.column("text"), words)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([n for n, _ in sets], pa.int64()), pa.array([k for _, k in sets], pa.int64())],
-                names=["doc_id", "n_shingles", "set"],
+                [batch.column("doc_id"), pa.array([n for n, _ in sets], pa.int64()), pa.array([k for _, k in sets], pa.int64()), batch.column("bytes")],
+                names=["doc_id", "n_shingles", "set", "bytes"],
             )
 
-    described = stage(docs.mapInArrow(describe, f"doc_id {id_type}, n_shingles long, set long"), "shingle-sets")
+    sized = docs.withColumn("bytes", F.octet_length("text").cast("long"))
+    schema = f"doc_id {id_type}, n_shingles long, set long, bytes long"
+    described = stage(sized.mapInArrow(describe, schema), "shingle-sets")
     edges = stage(_neighbours(docs, words, percent), "shared-parts")
     hoods = connected_components(edges).withColumnRenamed("node", "set").withColumnRenamed("root", "hood")
-    one_each = described.groupBy("set").agg(F.min("doc_id").alias("doc_id"))
-    chosen = stage(hoods.join(one_each, "set"), "neighbours")
-    texts = join_few(docs, chosen, "doc_id", "inner").select("hood", "set", "text")
-    links = stage(_links(stage(texts, "neighbourhoods"), words, percent), "similar-pairs")
+    one_each = described.groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.max("bytes").alias("bytes"))
+    chosen = hoods.join(one_each, "set")
+    blocks = chosen.groupBy("hood").agg(F.ceil(F.sum("bytes") / BLOCK_BYTES).alias("blocks"))
+    chosen = stage(chosen.join(blocks, "hood").select("doc_id", "hood", "set", "blocks"), "neighbours")
+    links = stage(_links(join_few(docs, chosen, "doc_id", "inner"), words, percent), "similar-pairs")
     groups = connected_components(links).withColumnRenamed("node", "set")
     joined = described.join(groups, "set", "left").withColumn("root", F.coalesce("root", "set"))
     smallest = joined.where(F.col("root").isNotNull()).groupBy("root").agg(F.min("doc_id").alias("component_id"))
@@ -262,11 +274,10 @@ def _links(texts: DataFrame, words: int, percent: int) -> DataFrame:
         return pa.table({"a": pa.array([keys[i] for i, _ in links], pa.int64()), "b": pa.array([keys[j] for _, j in links], pa.int64())})
 
     # Any two blocks of a large neighbourhood meet in one task; the usual one has a single block.
-    blocks = texts.groupBy("hood").agg(F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES).alias("blocks"))
     own = F.pmod(F.xxhash64(F.lit("block"), "set"), F.col("blocks"))
     others = F.transform(
         F.sequence(F.lit(0).cast("long"), F.greatest(F.col("blocks") - 1, F.lit(0))),
         lambda other: F.struct(F.least("own", other).alias("x"), F.greatest("own", other).alias("y")),
     )
-    pairs = texts.join(blocks, "hood").withColumn("own", own).select("hood", "set", "text", F.inline(others))
+    pairs = texts.withColumn("own", own).select("hood", "set", "text", F.inline(others))
     return pairs.groupBy("hood", "x", "y").applyInArrow(compare, "a long, b long")
