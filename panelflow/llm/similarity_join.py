@@ -1,14 +1,15 @@
 """Exact Jaccard join of documents by their word shingles.
 
 Two sets at or above the threshold differ in few shingles. Cut into one part more than that, they
-agree in a whole part, whose hash brings them together. What such agreement connects is one
-neighbourhood, in which a signature tree finds the similar pairs: each node holds the joined bitmap
+agree in a whole part, whose hash brings them together. What such agreement connects among sets of
+about one size is one neighbourhood, in which a signature tree finds the similar pairs: each node holds the joined bitmap
 and the size range of the sets below it, and two nodes are left out as soon as no sets below them
 can share enough.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,8 +25,6 @@ from panelflow.llm.text_arrays import RangeHash, mix, shingle_hashes, text_bytes
 
 #: Bytes of text of one neighbourhood that one task compares; larger ones are compared in blocks.
 BLOCK_BYTES = 24 << 20
-#: Parts beyond the least number, so that empty parts need no hash.
-SPARE_PARTS = 2
 _PAIR = np.dtype([("part", np.uint64), ("set", np.uint64)])
 #: The same between tasks: five bytes of a part's hash tell it from others of its bucket.
 _SENT = np.dtype([("low", "u4"), ("high", "u1"), ("set", "u8")])
@@ -55,24 +54,36 @@ def set_key(own: np.ndarray) -> np.uint64:
 
 
 @lru_cache(maxsize=8)
-def size_levels(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray]:
-    """First size of each level, and the parts into which a pair is cut whose smaller set is of the level.
+def size_levels(percent: int, largest: int) -> tuple[np.ndarray, list[int], list[int]]:
+    """First size of each level, and for pairs whose smaller set is of the level the parts and how many can differ.
 
-    The larger set of a pair at the threshold is of the same or the next level.
+    The larger set of a pair at the threshold is of the same or the next level. More parts agree than
+    a set usually leaves empty, so that empty parts, which strangers have in common, need no hash.
     """
-    starts, parts = [1], []
+    starts, parts, differing = [1], [], []
     while starts[-1] <= largest:
-        starts.append(max(starts[-1] + 1, (starts[-1] - 1) * 100 // percent + 1))
+        start = starts[-1]
+        starts.append(max(start + 1, (start - 1) * 100 // percent + 1))
         small = starts[-1] - 1
         differ = (100 - percent) * (small + small * 100 // percent) // (100 + percent)
-        parts.append(differ + 1 + SPARE_PARTS if differ else 0)
-    return np.array(starts), np.array(parts)
+        count = differ + 1
+        for _ in range(20):
+            empty = count * math.exp(-start / count)
+            count = min(differ + 1 + math.ceil(empty + 3 * math.sqrt(empty)), 3 * differ // 2 + 4)
+        parts.append(count if differ else 0)
+        differing.append(differ)
+    return np.array(starts), parts, differing
 
 
-def part_hashes(own: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of a set's parts, for pairs in which it is the smaller and those in which it is the larger."""
-    starts, parts = size_levels(percent, 1 << max(10, int(len(own)).bit_length()))
-    level, found = int(np.searchsorted(starts, len(own), side="right")) - 1, []
+def set_level(size: int, percent: int) -> int:
+    """The level of a set of this size."""
+    return int(np.searchsorted(size_levels(percent, 1 << max(10, size.bit_length()))[0], size, side="right")) - 1
+
+
+def part_hashes(own: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of a set's parts with their level, for pairs in which it is the smaller and those in which it is the larger."""
+    _, parts, differing = size_levels(percent, 1 << max(10, len(own).bit_length()))
+    level, found, levels = set_level(len(own), percent), [], []
     mixed = mix(own)
     for k in range(max(level - 1, 0), level + 1):
         if not parts[k]:
@@ -81,14 +92,19 @@ def part_hashes(own: np.ndarray, percent: int) -> np.ndarray:
         cuts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
         salt = np.uint64(k << 32)
         found.append(mix(np.add.reduceat(mixed, cuts) + mix(part[cuts] + salt)))
-        if parts[k] - len(cuts) > SPARE_PARTS:
-            empty = np.setdiff1d(np.arange(parts[k], dtype=np.uint64), part[cuts])
+        # Should all parts in which a pair agrees be empty, the first of them is among these.
+        if (beyond := differing[k] + 1 - len(cuts)) > 0:
+            empty = np.setdiff1d(np.arange(parts[k], dtype=np.uint64), part[cuts])[:beyond]
             found.append(mix(mix(empty + salt)))
-    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+        levels.append(np.full(sum(map(len, found)) - sum(map(len, levels)), k, dtype=np.uint64))
+    return (np.concatenate(found), np.concatenate(levels)) if found else (np.zeros(0, np.uint64),) * 2
 
 
 def _neighbours(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Edges (a, b) between sets that agree in a part: each set with the smallest such set."""
+    """Edges (a, b) between sets that agree in a part: each set with the smallest such set.
+
+    A set goes by its key xor the level of the part, so that each level has neighbourhoods of its own.
+    """
     buckets = bucket_count(docs)
 
     def star(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -102,8 +118,9 @@ def _neighbours(docs: DataFrame, words: int, percent: int) -> DataFrame:
             keys, hashes = [], []
             for own in shingle_sets(batch.column("text"), words):
                 if len(own):
-                    hashes.append(part_hashes(own, percent))
-                    keys.append(np.full(len(hashes[-1]), set_key(own)))
+                    parts, levels = part_hashes(own, percent)
+                    hashes.append(parts)
+                    keys.append(set_key(own) ^ levels)
             pairs = np.zeros(sum(map(len, keys)), dtype=_PAIR)
             if len(pairs):
                 pairs["part"], pairs["set"] = np.concatenate(hashes), np.concatenate(keys)
@@ -237,18 +254,21 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [(len(own), int(set_key(own).view(np.int64)) if len(own) else None) for own in shingle_sets(batch.column("text"), words)]
+            sizes, keys = [n for n, _ in sets], [k for _, k in sets]
+            levels = [set_level(n, percent) if n else None for n in sizes]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([n for n, _ in sets], pa.int64()), pa.array([k for _, k in sets], pa.int64()), batch.column("bytes")],
-                names=["doc_id", "n_shingles", "set", "bytes"],
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(levels, pa.int64()), batch.column("bytes")],
+                names=["doc_id", "n_shingles", "set", "level", "bytes"],
             )
 
     sized = docs.withColumn("bytes", F.octet_length("text").cast("long"))
-    schema = f"doc_id {id_type}, n_shingles long, set long, bytes long"
+    schema = f"doc_id {id_type}, n_shingles long, set long, level long, bytes long"
     described = stage(sized.mapInArrow(describe, schema), "shingle-sets")
     edges = stage(_neighbours(docs, words, percent), "shared-parts")
-    hoods = connected_components(edges).withColumnRenamed("node", "set").withColumnRenamed("root", "hood")
-    one_each = described.groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.max("bytes").alias("bytes"))
-    chosen = hoods.join(one_each, "set")
+    hoods = connected_components(edges).withColumnRenamed("root", "hood")
+    one_each = described.groupBy("set", "level").agg(F.min("doc_id").alias("doc_id"), F.max("bytes").alias("bytes"))
+    own_level, below = (F.col("set").bitwiseXOR(F.col("level") - k) for k in (0, 1))
+    chosen = hoods.join(one_each.withColumn("node", F.explode(F.array(own_level, below))), "node")
     blocks = chosen.groupBy("hood").agg(F.ceil(F.sum("bytes") / BLOCK_BYTES).alias("blocks"))
     chosen = stage(chosen.join(blocks, "hood").select("doc_id", "hood", "set", "blocks"), "neighbours")
     links = stage(_links(join_few(docs, chosen, "doc_id", "inner"), words, percent), "similar-pairs")

@@ -17,7 +17,7 @@ from panelflow.llm.components import connected_components
 from panelflow.llm.decontamination import find_leaks, without_leaks
 from panelflow.llm.quality_outliers import text_statistics
 from panelflow.llm.repeated_passages import remove_repeats, without_repeats
-from panelflow.llm.similarity_join import similar_groups
+from panelflow.llm.similarity_join import part_hashes, similar_groups
 from panelflow.llm.token_counts import count_tokens
 from panelflow.llm.toxicity import maximal_segments
 
@@ -58,6 +58,19 @@ def test_similar_groups_keep_every_row(odd_docs, no_docs):
     assert similar_groups(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_pairs_at_the_threshold_agree_in_a_part(percent):
+    random = np.random.default_rng(1)
+    for small in [*range(4, 60), 200, 1000]:
+        large = int(random.integers(small, small * 100 // percent + 1))
+        shared = -(-percent * (small + large) // (100 + percent))
+        if shared > small or shared == large:
+            continue
+        values = random.integers(0, 1 << 63, small + large - shared, dtype=np.uint64) * np.uint64(2)
+        one, other = np.sort(values[:small]), np.sort(np.append(values[:shared], values[small:]))
+        assert np.isin(*(part_hashes(own, percent)[0] for own in (one, other))).any()
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = spark.range(300).select((F.xxhash64("id")).alias("a"), F.xxhash64(F.col("id") + 1).alias("b"))
     star = spark.range(50).select(F.lit(7).cast("long").alias("a"), (F.col("id") + 1000).alias("b"))
