@@ -32,7 +32,7 @@ from panelflow.plans.exports import ExportPlan
 from panelflow.plans import sales as sales_plan
 from panelflow.plans.sales import SalesPlan
 from panelflow.plans import stock as stock_plan
-from panelflow.sources.sinks import output_root, write_partitioned, write_table
+from panelflow.sources.sinks import output_root, write_partition, write_table
 from panelflow.sources.tables import SCHEMAS, Tables, table_path
 from panelflow.streaming import jobs as streams
 
@@ -576,11 +576,8 @@ def fulfilment_history_snapshots(spark: SparkSession, data_dir: str) -> DataFram
     partitions of the history table; returns the history rows of those dates."""
     t = _tables(spark, data_dir)
     path = f"{output_root(spark)}/fulfilment_history"
-    snapshots = [sales_plan.fulfilment_snapshot(t, d) for d in HISTORY_DATES]
-    history = snapshots[0]
-    for s in snapshots[1:]:
-        history = history.unionByName(s)
-    write_partitioned(history, path, ["as_of"])
+    for day in HISTORY_DATES:
+        write_partition(sales_plan.fulfilment_snapshot(t, day), path, "as_of", day.isoformat())
     dates = [F.lit(d).cast("date") for d in HISTORY_DATES]
     return spark.read.parquet(path).where(F.col("as_of").isin(dates)).select(
         "as_of", "order_id", "line_no", "fulfilment"

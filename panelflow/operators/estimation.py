@@ -2,15 +2,15 @@
 
 Rows that report both net weight and volume teach a density (kg per m3) at three levels of
 detail: product family and board thickness read from the description, family alone, and the
-whole table. A row with a missing volume takes the most detailed density learned from enough
-rows and is estimated as net weight / density. Densities are medians from mergeable quantile
+whole table. A density learned from few rows is drawn towards that of the next coarser level, less
+so with every further row, and a missing volume is estimated as net weight / density. Densities are medians from mergeable quantile
 sketches, so a dominant family is summarised map-side and outliers in the declarations (a
 misplaced decimal point) barely move them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelflow.functions.cleaning import parse_year_month
@@ -55,28 +55,30 @@ def learn_densities(rows: DataFrame, accuracy: int = 10000) -> DataFrame:
     return out
 
 
-def estimate_volume(targets: DataFrame, densities: DataFrame, min_support: int = 5) -> DataFrame:
-    """Adds ``estimated_m3``, the density used and its level to each target row.
+def estimate_volume(targets: DataFrame, densities: DataFrame, coarser_rows: float = 1.0) -> DataFrame:
+    """Adds ``estimated_m3``, the density used and its most detailed level to each target row.
 
     The density table has one row per family and thickness, per family, and one overall, so
-    each lookup is an equi-join on its own keys; levels learned from fewer than ``min_support``
-    rows are skipped in favour of the next, coarser one.
+    each lookup is an equi-join on its own keys. The density of the next coarser level counts as
+    much as ``coarser_rows`` rows of a group's own.
     """
-    usable = densities.where(F.col("support") >= min_support)
 
     def level(name: str, keys: list[str], suffix: str) -> DataFrame:
-        return usable.where(F.col("level") == name).select(
-            *keys, F.col("density_kg_m3").alias(f"d_{suffix}")
+        return densities.where(F.col("level") == name).select(
+            *keys, F.col("density_kg_m3").alias(f"d_{suffix}"), F.col("support").alias(f"n_{suffix}")
         )
 
-    # The overall density is one aggregate number; it enters the plan as a literal.
-    overall = usable.where(F.col("level") == "all").select("density_kg_m3").first()
+    def blend(suffix: str, coarser: Column) -> Column:
+        own, rows = F.col(f"d_{suffix}"), F.col(f"n_{suffix}")
+        return F.coalesce((own * rows + coarser * coarser_rows) / (rows + coarser_rows), own, coarser)
+
+    overall = densities.where(F.col("level") == "all").select("density_kg_m3").scalar()
     joined = (
         targets.join(level("family_thickness", ["family", "thickness_mm"], "ft"), ["family", "thickness_mm"], "left")
         .join(level("family", ["family"], "f"), ["family"], "left")
-        .withColumn("d_all", F.lit(overall[0] if overall else None).cast("double"))
+        .withColumn("d_all", overall)
     )
-    density = F.coalesce("d_ft", "d_f", "d_all")
+    density = blend("ft", blend("f", F.col("d_all")))
     method = (
         F.when(F.col("net_kg").isNull() | (F.col("net_kg") <= 0), "SIN_PESO")
         .when(F.col("d_ft").isNotNull(), "DENSIDAD_FAMILIA_ESPESOR")
@@ -87,15 +89,15 @@ def estimate_volume(targets: DataFrame, densities: DataFrame, min_support: int =
     estimated = F.when(F.col("net_kg") > 0, F.col("net_kg") / density)
     return joined.withColumns(
         {"density_kg_m3": density, "estimated_m3": F.round(estimated, 3), "method": method}
-    ).drop("d_ft", "d_f", "d_all")
+    ).drop("d_ft", "n_ft", "d_f", "n_f", "d_all")
 
 
-def customs_volume_imputation(customs: DataFrame, min_support: int = 5) -> DataFrame:
+def customs_volume_imputation(customs: DataFrame) -> DataFrame:
     """Estimated volume of every customs row whose reported volume is missing or unreadable."""
     rows = prepare_rows(customs)
     densities = learn_densities(rows)
     missing = rows.where(F.col("volume_m3").isNull())
-    return estimate_volume(missing, densities, min_support).select(
+    return estimate_volume(missing, densities).select(
         "declaration_id",
         "month",
         "year",

@@ -1,6 +1,6 @@
 """Readers of the input tables and writers of result tables."""
 
-from panelflow.sources.sinks import output_root, publish_tables, write_partitioned, write_table
+from panelflow.sources.sinks import output_root, publish_tables, write_partition, write_table
 from panelflow.sources.tables import SCHEMAS, MissingColumnError, Tables, conform, read_table
 
 __all__ = [
@@ -11,6 +11,6 @@ __all__ = [
     "output_root",
     "publish_tables",
     "read_table",
-    "write_partitioned",
+    "write_partition",
     "write_table",
 ]

@@ -55,14 +55,9 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replaces only the partitions present in ``df``; other partitions stay as they are."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+def write_partition(df: DataFrame, path: str, column: str, value: str) -> None:
+    """Replaces one partition of the table at ``path``, also when ``df`` has no rows; others stay."""
+    write_table(df.drop(column), f"{path}/{column}={value}")
 
 
 def publish_tables(

@@ -30,7 +30,7 @@ def test_imputation_beats_one_global_density_on_held_out_rows(spark, sf001):
     assert model_error < 0.25
 
 
-def test_imputation_uses_the_most_detailed_supported_density(spark):
+def test_imputation_draws_densities_towards_the_coarser_level(spark):
     # Made-up declarations: family A boards of 10 mm weigh 500 kg/m3, of 20 mm 700 kg/m3.
     rows = [("A", "TABLA 10MM X 2", "1000", "2"), ("A", "TABLA 20MM X 2", "1400", "2")] * 6
     rows += [("B", "OTRO", "900", "1")] * 6
@@ -46,9 +46,11 @@ def test_imputation_uses_the_most_detailed_supported_density(spark):
         prepared.where(F.col("volume_m3").isNull()), estimation.learn_densities(prepared)
     ).collect()
     got = sorted(((r["family"], r["description"], r["estimated_m3"], r["method"]) for r in out), key=str)
+    family = (12 * 500 + 700) / 13  # twelve rows of 500 kg/m3 at the middle, 700 overall
+    board = (6 * 500 + family) / 7
     assert got == sorted([
-        ("A", "TABLA 10MM X 2", 1.0, "DENSIDAD_FAMILIA_ESPESOR"),
-        ("A", "TABLA 30MM X 2", round(600 / 500, 3), "DENSIDAD_FAMILIA"),
+        ("A", "TABLA 10MM X 2", round(500 / board, 3), "DENSIDAD_FAMILIA_ESPESOR"),
+        ("A", "TABLA 30MM X 2", round(600 / family, 3), "DENSIDAD_FAMILIA"),
         ("C", "NADA", round(636 / 700, 3), "DENSIDAD_GLOBAL"),
         ("A", "TABLA 10MM X 2", None, "SIN_PESO"),
     ], key=str)

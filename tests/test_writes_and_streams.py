@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelflow.operators import customs as cus
 from panelflow.plans.customs import customs_report
-from panelflow.sources.sinks import publish_tables, write_partitioned
+from panelflow.sources.sinks import publish_tables, write_partition
 from panelflow.sources.tables import read_table
 from panelflow.streaming import changelog
 from panelflow.streaming import jobs as streams
@@ -33,15 +33,21 @@ def test_publish_replaces_a_partial_earlier_run(spark, sf0001, scratch_dir):
         [tuple(r) for r in tables["by_year"].collect()])
 
 
-def test_history_rewrites_only_the_dates_it_holds(spark, scratch_dir):
+def test_history_rewrites_only_its_date_also_without_rows(spark, scratch_dir):
     path = f"{scratch_dir}/history"
-    day1, day2 = dt.date(2026, 3, 1), dt.date(2026, 4, 1)
-    rows = [(day1, "1", "10", "Pendiente"), (day2, "1", "10", "Pendiente")]
     schema = "as_of date, order_id string, line_no string, fulfilment string"
-    write_partitioned(spark.createDataFrame(rows, schema), path, ["as_of"])
-    write_partitioned(spark.createDataFrame([(day2, "1", "10", "Cumplido")], schema), path, ["as_of"])
-    got = {(r["as_of"], r["fulfilment"]) for r in spark.read.parquet(path).collect()}
-    assert got == {(day1, "Pendiente"), (day2, "Cumplido")}
+
+    def rerun(month: int, *states: str) -> set:
+        day = dt.date(2026, month, 1)
+        rows = spark.createDataFrame([(day, "1", "10", state) for state in states], schema)
+        write_partition(rows, path, "as_of", day.isoformat())
+        return {(r["as_of"], r["fulfilment"]) for r in spark.read.parquet(path).collect()}
+
+    march = (dt.date(2026, 3, 1), "Pendiente")
+    assert rerun(3, "Pendiente") == {march}
+    assert rerun(4, "Pendiente") == {march, (dt.date(2026, 4, 1), "Pendiente")}
+    assert rerun(4, "Cumplido") == {march, (dt.date(2026, 4, 1), "Cumplido")}
+    assert rerun(4) == {march}
 
 
 def test_quarantine_splits_every_row_once(spark, sf0001):
