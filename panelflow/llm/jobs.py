@@ -35,8 +35,9 @@ def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """Documents interleaved by source; a source weighs as the square root of its volume."""
     size = F.length("text")
-    parts = mixing.tempered_parts(mixing.source_volumes(docs, size))
-    return mixing.mix_sources(docs, parts, MIX_BLOCK, size)
+    volumes = mixing.source_volumes(docs, size)
+    parts, rest = mixing.tempered_parts(volumes)
+    return mixing.mix_sources(docs, parts, MIX_BLOCK, size, rest, volumes)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,10 @@ Each source's documents are cut into blocks of equal volume. A block is released
 placed, within the window of slots that its source's weight gives it; in each slot the released
 block with the earliest deadline is placed. After any number of slots each source is less than one
 block away from its share. When a source runs out, the others share its slots by their weights.
+
+Sources too light for slots of their own are pooled with others of like volume. A pool weighs as
+much as its sources together and takes slots as a source does. Within it, each source's documents
+are spread evenly, by hash, from the start to the moment when the source's weight has used it up.
 """
 
 from __future__ import annotations
@@ -15,10 +19,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Sources without a weight of their own share that of this group.
-REST = "(rest)"
+from panelflow.llm.staging import stage
+
 #: Ranges of hash values in which the documents of a source are numbered side by side.
 RANGES = 4096
+#: Slots of a period (about), and the share of all weights from which a source has slots of its own.
+PERIOD, OWN_SHARE = 400, 0.02
+#: A source weighs as this power of its volume, unless its weight is given.
+TEMPER = 0.5
 
 
 def block_slots(parts: Mapping[str, int]) -> dict[str, list[int]]:
@@ -69,53 +77,92 @@ def plan_phases(parts: Mapping[str, int], blocks: Mapping[str, int]) -> list[dic
     return rows
 
 
-def tempered_parts(volumes: Mapping[str, float], exponent: float = 0.5, total: int = 200) -> dict[str, int]:
-    """Whole-numbered weights in proportion to volume ** exponent, one part at least."""
-    raised = {name: max(volume, 1.0) ** exponent for name, volume in volumes.items()}
-    whole = sum(raised.values())
-    return {name: max(1, round(total * x / whole)) for name, x in raised.items()}
+def _volume(size: Column | None) -> Column:
+    return F.greatest(F.coalesce(size if size is not None else F.lit(1), F.lit(0)), F.lit(1)).cast("long")
+
+
+def source_volumes(docs: DataFrame, size: Column | None = None) -> DataFrame:
+    """Volume of every source; rows without a source are one, too."""
+    return stage(docs.groupBy("source").agg(F.sum(_volume(size)).alias("volume")), "source-volumes")
+
 
+def tempered_parts(volumes: DataFrame) -> tuple[dict[str | None, int], int]:
+    """Whole-numbered weights of the heavier sources, and that of all others together."""
+    weights = volumes.select("source", F.pow("volume", F.lit(TEMPER)).alias("weight"))
+    whole = weights.agg(F.sum("weight")).first()[0] or 1.0
+    own = {r["source"]: r["weight"] / whole for r in weights.where(F.col("weight") >= OWN_SHARE * whole).collect()}
+    return {name: round(PERIOD * x) for name, x in own.items()}, max(1, round(PERIOD * (1 - sum(own.values()))))
 
-def source_volumes(docs: DataFrame, size: Column, most: int = 64) -> dict[str, float]:
-    """Volume of the ``most`` largest sources."""
-    rows = docs.where(F.col("source").isNotNull()).groupBy("source").agg(F.sum(size).alias("volume"))
-    return {r["source"]: float(r["volume"] or 0) for r in rows.orderBy(F.desc("volume"), "source").limit(most).collect()}
+
+def _pools(others: DataFrame, parts: int) -> list[dict]:
+    """Pools of sources of like volume, which run out at about the same time, and their share of the parts.
+
+    Each has its largest source's volume as ``top``; it holds the sources above the last pool's.
+    """
+    tiers = others.groupBy(F.floor(F.log2("volume") / 2).alias("tier")).agg(
+        F.sum("volume").alias("volume"), F.max("volume").alias("top"), F.sum(F.pow("volume", F.lit(TEMPER))).alias("weight")
+    ).orderBy("tier").collect()
+    whole, pools = sum(t["weight"] for t in tiers), []
+    for tier in tiers:
+        if not pools or parts * pools[-1]["weight"] >= 2 * whole:  # lighter ones go with the next
+            pools.append({"volume": 0, "weight": 0.0})
+        pools[-1] = {"volume": pools[-1]["volume"] + tier["volume"], "weight": pools[-1]["weight"] + tier["weight"], "top": tier["top"]}
+    return [pool | {"parts": max(1, round(parts * pool["weight"] / whole))} for pool in pools]
 
 
 def mix_sources(
-    docs: DataFrame, parts: Mapping[str, int], block: int, size: Column | None = None, rest: int = 1
+    docs: DataFrame, parts: Mapping[str | None, int], block: int, size: Column | None = None, rest: int = 1,
+    volumes: DataFrame | None = None,
 ) -> DataFrame:
     """Orders all documents so that every stretch holds the sources by weight.
 
-    ``parts`` gives whole-numbered weights by source; the other sources, and rows without one,
-    share ``rest`` parts. ``size`` is a document's volume (1 unless given) and ``block`` the volume
-    of a block. Returns every input row with all its columns plus ``mix_slot`` (place of its block
-    in the mix) and ``mix_offset`` (its place within its source), sorted by both; columns of these
+    ``parts`` gives whole-numbered weights by source (None: rows without one); the other sources
+    share ``rest`` parts by their tempered volumes. ``size`` is a document's volume (1 unless given),
+    ``block`` the volume of a block, and ``volumes`` the result of ``source_volumes`` if it is at
+    hand. Returns every input row with all its columns plus ``mix_slot`` (place of its block in the
+    mix) and ``mix_offset`` (its place within its source or pool), sorted by both; columns of these
     names are replaced. Within a source the order is that of a hash of id and text, so repeated
     rows and ties get neighbouring places. A document larger than a block takes the slots that it
     fills. An empty table gives an empty result.
     """
-    size = F.greatest(F.coalesce(size if size is not None else F.lit(1), F.lit(0)), F.lit(1)).cast("long")
-    group = F.when(F.col("source").isin(*parts), F.col("source")).otherwise(F.lit(REST)) if parts else F.lit(REST)
-    place = F.xxhash64(F.lit("mix"), "doc_id", "text")
     docs = docs.drop("mix_slot", "mix_offset")
     columns = docs.columns
-    numbered = docs.select(
-        "*", group.alias("_mix_group"), size.alias("_mix_size"), place.alias("_mix_place"),
-        F.shiftright(place, 64 - RANGES.bit_length() + 1).cast("int").alias("_mix_range"),
+    volumes = source_volumes(docs, size) if volumes is None else volumes
+    label = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))  # of a source; NULL has one, too
+    finer = max(1, PERIOD // (sum(parts.values()) + rest))
+    weights = {"" if name is None else f"={name}": n * finer for name, n in parts.items()}
+    named = label.isin(*weights) if weights else F.lit(False)
+    amounts = {r[0]: r[1] for r in volumes.where(named).select(label, "volume").collect()}
+    others = volumes.where(~named)
+    pool, top = F.lit(None).cast("string"), F.lit(None).cast("long")
+    for number, own in reversed(list(enumerate(_pools(others, rest * finer)))):
+        weights[f"~{number}"], amounts[f"~{number}"] = own["parts"], own["volume"]
+        inside = F.col("volume") <= own["top"]
+        pool, top = F.when(inside, F.lit(f"~{number}")).otherwise(pool), F.when(inside, F.lit(own["top"])).otherwise(top)
+    others = others.select(
+        label.alias("_mix_source"), pool.alias("_mix_pool"), F.pow(F.col("volume") / top, F.lit(TEMPER)).alias("_mix_end")
     )
+
+    even = F.xxhash64(F.lit("mix"), "doc_id", "text")
+    # Sources with slots of their own have no partner in the join; their rows are dealt out evenly.
+    source = F.when(named, F.concat(F.lit("~"), even.cast("string"))).otherwise(label)
+    spread = F.shiftrightunsigned("_mix_place", 11) * F.lit(2.0**-53) * F.col("_mix_end") * F.lit(2.0**63)
+    numbered = docs.select("*", label.alias("_mix_label"), source.alias("_mix_source"), _volume(size).alias("_mix_size"), even.alias("_mix_place"))
+    numbered = numbered.join(others, "_mix_source", "left").select(
+        *[f"`{c}`" for c in columns], "_mix_size", F.coalesce("_mix_pool", "_mix_label").alias("_mix_group"),
+        F.coalesce(spread.cast("long"), "_mix_place").alias("_mix_place"),
+    ).withColumn("_mix_range", F.shiftright("_mix_place", 64 - RANGES.bit_length() + 1).cast("int"))
     ranges = numbered.groupBy("_mix_group", "_mix_range").agg(F.sum("_mix_size").alias("_mix_before"))
     before = Window.partitionBy("_mix_group").orderBy("_mix_range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = ranges.withColumn("_mix_before", F.coalesce(F.sum("_mix_before").over(before), F.lit(0)))
-    volumes = {r[0]: r[1] for r in numbered.groupBy("_mix_group").agg(F.sum("_mix_size")).collect()}
-    blocks = {name: -(-volume // block) for name, volume in volumes.items()}
-    rows = plan_phases({**parts, REST: rest}, blocks)
+    blocks = {name: -(-volume // block) for name, volume in amounts.items()}
+    rows = plan_phases(weights, blocks)
     kind = "array<struct<name:string,from:long,to:long,parts:long,period:long,start:long,remainder:long,slot:long>>"
     plan = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), kind)))
 
     own = Window.partitionBy("_mix_group", "_mix_range").orderBy("_mix_place", "doc_id", F.length("text"))
     offset = F.col("_mix_before") + F.sum("_mix_size").over(own.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_mix_size")
-    # Both joined tables are bounded: by ranges and sources, and by sources and parts.
+    # Both joined tables are bounded: by ranges and groups, and by groups and parts.
     placed = numbered.join(F.broadcast(ranges), ["_mix_group", "_mix_range"]).withColumn("mix_offset", offset)
     placed = placed.withColumn("_mix_block", F.floor(F.col("mix_offset") / block))
     turn = F.col("_mix_block") - F.col("from")

@@ -58,6 +58,21 @@ def test_mix_keeps_every_document(odd_docs, no_docs):
     assert mixing.mix_sources(no_docs, {"s0": 2}, 10).count() == 0
 
 
+def test_many_sources_and_none_keep_their_weights(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "MIX_BLOCK", 20)
+    # 100 sources of 8 documents, 100 of 32, and 1000 documents without a source.
+    sources = [f"s{i}" for i in range(100) for _ in range(8)] + [f"l{i}" for i in range(100) for _ in range(32)] + [None] * 1000
+    docs = spark.createDataFrame([(i, "x", s) for i, s in enumerate(sources)], "doc_id long, text string, source string")
+    rows = jobs.mixed_documents(docs).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(len(sources)))
+    weights = {"s": 100 * 8**0.5, "l": 100 * 32**0.5, "-": 1000**0.5}
+    for first in (400, 800, 1200):  # no source has run out yet
+        for kind, weight in weights.items():
+            found = sum((r.source or "-")[0] == kind for r in rows[:first])
+            assert abs(found - first * weight / sum(weights.values())) <= 40
+    assert len({r.source for r in rows[:1200] if r.source and r.source[0] == "l"}) == 100
+
+
 def test_preference_pair(spark):
     # Chat turns made up for the test.
     turns = [
