@@ -7,6 +7,9 @@ first are repeats. Where texts around an anchor differ, their Burrows-Wheeler tr
 the rows of all texts start in any order, and each round moves every row one block back and deals
 the rows out by that block without changing the order of equals. After as many rounds as a window
 has blocks, rows that share a whole window lie side by side; such an interval is a repeated string.
+
+Around a line that very many documents share, one task could not hold all texts. There each task
+keeps the earliest place of every window, and these are dealt out by a hash of the whole window.
 """
 
 from __future__ import annotations
@@ -28,8 +31,13 @@ LENGTH, BLOCK, ANCHOR = 100, 25, 37
 _WINDOWS, _PLACE_BITS = 1 << 22, 23
 #: Units that a task gathers before it looks for repeats among them.
 _UNITS = 300_000
+#: Differing texts around an anchor from which their windows are dealt out one by one.
+MANY = 256
+#: Windows that a task gathers before it looks for repeats among them, and their buckets for each one of texts.
+_PLACES, _FINER = 1_000_000, 8
 _UNIT = np.dtype([("anchor", "u4"), ("text", "u8"), ("doc", "i8"), ("start", "u4"), ("windows", "u1")])
-_SPAN = np.dtype([("doc", "i8"), ("start", "u4"), ("windows", "u1"), ("anchor", "u4")])
+_SPAN = np.dtype([("doc", "i8"), ("start", "u4"), ("windows", "u1"), ("anchor", "u4"), ("many", "?")])
+_WINDOW = np.dtype([("text", "u8"), ("doc", "i8"), ("start", "u4")])
 _TEXT = np.dtype([("doc", "i8"), ("start", "u4"), ("windows", "u1"), ("bytes", "u1", LENGTH + LENGTH - ANCHOR)])
 
 
@@ -100,13 +108,55 @@ def _first_of(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return units[first | ~same], first[first | ~same]
 
 
-def _spans(units: np.ndarray) -> np.ndarray:
+def _spans(units: np.ndarray, many: np.ndarray | bool = False) -> np.ndarray:
     spans = np.zeros(len(units), dtype=_SPAN)
-    for name in _SPAN.names:
+    for name in ("doc", "start", "windows", "anchor"):
         spans[name] = units[name]
+    spans["many"] = many
     return spans
 
 
+def _by_anchor(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each unit among those with its anchor, and their number; units are ordered by anchor."""
+    cuts = np.flatnonzero(np.append(True, units["anchor"][1:] != units["anchor"][:-1])) if len(units) else np.zeros(0, np.int64)
+    sizes = np.diff(np.append(cuts, len(units)))
+    return np.arange(len(units)) - np.repeat(cuts, sizes), np.repeat(sizes, sizes)
+
+
+def _places(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each window of the spans: its span, and its place in it."""
+    count = spans["windows"].astype(np.int64)
+    owner = np.repeat(np.arange(len(spans)), count)
+    return owner, np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+
+
+def _settle(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The earliest of the windows with each text, and spans of those that stand later."""
+    windows = windows[np.lexsort((windows["start"], windows["doc"], windows["text"]))]
+    text, doc, start = windows["text"], windows["doc"], windows["start"].astype(np.int64)
+    first = np.append(True, text[1:] != text[:-1]) if len(text) else np.zeros(0, bool)
+    group = np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))
+    later = (doc != doc[group]) | (start != start[group])
+    doc, start = doc[later], start[later]
+    order = np.lexsort((start, doc))
+    doc, start = doc[order], start[order]
+    # Neighbouring windows form one span, as long as its count fits.
+    run = np.append(True, (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + 1)) if len(doc) else np.zeros(0, bool)
+    since = np.arange(len(run)) - np.maximum.accumulate(np.where(run, np.arange(len(run)), 0))
+    heads = np.flatnonzero(since % 200 == 0)
+    spans = np.zeros(len(heads), dtype=_SPAN)
+    spans["doc"], spans["start"] = doc[heads], start[heads]
+    spans["windows"] = np.diff(np.append(heads, len(run)))
+    return windows[first], spans
+
+
+def _packed(rows: list[tuple[int, bytes]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array([b for b, _ in rows], pa.int64()), pa.array([v for _, v in rows], pa.binary())],
+        names=["bucket", "records"],
+    )
+
+
 def _compare_units(docs: DataFrame, buckets: int) -> DataFrame:
     """By document: units that are repeats, and units whose surroundings must be compared."""
 
@@ -124,23 +174,29 @@ def _compare_units(docs: DataFrame, buckets: int) -> DataFrame:
                 # What repeats among these is settled here; only first units leave the task.
                 units, first = _first_of(np.concatenate(found))
                 found = []
-                rows = list(pack(units["anchor"][first].astype(np.uint64) << np.uint64(17), units[first], buckets))
-                if not first.all():
-                    rows.append((-1 - int(units["doc"][~first][0] % buckets), _spans(units[~first]).tobytes()))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([b for b, _ in rows], pa.int64()), pa.array([v for _, v in rows], pa.binary())],
-                    names=["bucket", "records"],
-                )
+                later, units = units[~first], units[first]
+                # So many differing texts tell the anchor's task enough; the others need not go there.
+                more = _by_anchor(units)[0] >= MANY
+                spread, units = units[more], units[~more]
+                rows = list(pack(units["anchor"].astype(np.uint64) << np.uint64(17), units, buckets))
+                if len(later):
+                    rows.append((-1 - int(later["doc"][0] % buckets), _spans(later).tobytes()))
+                if len(spread):
+                    rows.append((-1 - buckets - int(spread["doc"][0] % buckets), _spans(spread, True).tobytes()))
+                yield _packed(rows)
 
     def judge(table: pa.Table) -> pa.Table:
         values = table.column("records").to_pylist()
-        if table.column("bucket")[0].as_py() < 0:
+        bucket = table.column("bucket")[0].as_py()
+        if bucket < 0:
             removed, wanted = unpack(values, _SPAN), np.zeros(0, _SPAN)
+            if bucket < -buckets:
+                removed, wanted = wanted, removed
         else:
             units, first = _first_of(unpack(values, _UNIT))
             removed, units = _spans(units[~first]), units[first]
-            other = units["anchor"][1:] == units["anchor"][:-1]
-            wanted = _spans(units[np.append(False, other) | np.append(other, False)] if len(units) else units)
+            texts = _by_anchor(units)[1]
+            wanted = _spans(units, texts >= MANY)[texts > 1]
         both = _by_document(removed, "removed"), _by_document(wanted, "wanted")
         return pa.concat_tables(both, promote_options="default").select(["doc_id", "removed", "wanted"])
 
@@ -156,49 +212,57 @@ def _joined(column: str) -> Column:
 def _compare_texts(docs: DataFrame, wanted: DataFrame, buckets: int) -> DataFrame:
     """By document: windows of the wanted units that stand earlier in another unit."""
 
+    def settled(found: list[np.ndarray]) -> pa.RecordBatch:
+        windows, later = _settle(np.concatenate(found))
+        rows = [(buckets + b, v) for b, v in pack(windows["text"], windows, buckets * _FINER)]
+        if len(later):
+            rows.append((-1 - int(later["doc"][0] % buckets), later.tobytes()))
+        return _packed(rows)
+
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, held = [], 0
         for batch in batches:
             for text, lists in zip(batch.column("text"), batch.column("wanted").to_pylist()):
                 if not lists or not text.is_valid:
                     continue
                 spans = unpack(lists, _SPAN)
                 data = np.concatenate([np.frombuffer(text.as_buffer(), np.uint8), np.zeros(2 * LENGTH, np.uint8)])
-                texts = np.zeros(len(spans), dtype=_TEXT)
-                for name in ("doc", "start", "windows"):
-                    texts[name] = spans[name]
-                texts["bytes"] = data[spans["start"][:, None].astype(np.int64) + np.arange(_TEXT["bytes"].shape[0])]
-                rows = list(pack(spans["anchor"].astype(np.uint64) << np.uint64(17), texts, buckets))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([b for b, _ in rows], pa.int64()), pa.array([v for _, v in rows], pa.binary())],
-                    names=["bucket", "records"],
-                )
+                spread, spans = spans[spans["many"]], spans[~spans["many"]]
+                if len(spread):
+                    owner, place = _places(spread)
+                    windows = np.zeros(len(owner), dtype=_WINDOW)
+                    windows["doc"], windows["start"] = spread["doc"][owner], spread["start"][owner] + place
+                    windows["text"] = RangeHash(data).windows(LENGTH)[windows["start"]]
+                    found.append(windows)
+                    held += len(windows)
+                    if held >= _PLACES:
+                        yield settled(found)
+                        found, held = [], 0
+                if len(spans):
+                    texts = np.zeros(len(spans), dtype=_TEXT)
+                    for name in ("doc", "start", "windows"):
+                        texts[name] = spans[name]
+                    texts["bytes"] = data[spans["start"][:, None].astype(np.int64) + np.arange(_TEXT["bytes"].shape[0])]
+                    yield _packed(list(pack(spans["anchor"].astype(np.uint64) << np.uint64(17), texts, buckets)))
+        if found:
+            yield settled(found)
 
     def judge(table: pa.Table) -> pa.Table:
-        texts = unpack(table.column("records").to_pylist(), _TEXT)
-        count = texts["windows"].astype(np.int64)
-        text = np.repeat(np.arange(len(texts)), count)
-        place = np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
+        bucket, values = table.column("bucket")[0].as_py(), table.column("records").to_pylist()
+        if bucket < 0:
+            return _by_document(unpack(values, _SPAN), "removed")
+        if bucket >= buckets:
+            return _by_document(_settle(unpack(values, _WINDOW))[1], "removed")
+        texts = unpack(values, _TEXT)
+        text, place = _places(texts)
         order, new = merge_transforms(np.ascontiguousarray(texts["bytes"]).ravel(), text * _TEXT["bytes"].shape[0] + place)
-        doc, start = texts["doc"][text[order]], texts["start"][text[order]].astype(np.int64) + place[order]
         interval = np.cumsum(new) - 1
-        sizes = np.bincount(interval)[interval] > 1
-        doc, start, interval = doc[sizes], start[sizes], interval[sizes]
-        order = np.lexsort((start, doc, interval))
-        doc, start, interval = doc[order], start[order], interval[order]
-        first = np.append(True, interval[1:] != interval[:-1]) if len(interval) else np.zeros(0, bool)
-        group = np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))
-        later = (doc != doc[group]) | (start != start[group])
-        doc, start = doc[later], start[later]
-        order = np.lexsort((start, doc))
-        doc, start = doc[order], start[order]
-        # Neighbouring windows form one span, as long as its count fits.
-        run = np.append(True, (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + 1)) if len(doc) else np.zeros(0, bool)
-        since = np.arange(len(run)) - np.maximum.accumulate(np.where(run, np.arange(len(run)), 0))
-        heads = np.flatnonzero(since % 200 == 0)
-        spans = np.zeros(len(heads), dtype=_SPAN)
-        spans["doc"], spans["start"] = doc[heads], start[heads]
-        spans["windows"] = np.diff(np.append(heads, len(run)))
-        return _by_document(spans, "removed")
+        repeated = np.bincount(interval)[interval] > 1
+        order = order[repeated]
+        windows = np.zeros(len(order), dtype=_WINDOW)
+        windows["text"], windows["doc"] = interval[repeated], texts["doc"][text[order]]
+        windows["start"] = texts["start"][text[order]] + place[order]
+        return _by_document(_settle(windows)[1], "removed")
 
     packed = docs.join(wanted, "doc_id", "left").select("text", "wanted").mapInArrow(emit, "bucket long, records binary")
     return packed.groupBy("bucket").applyInArrow(judge, "doc_id long, removed binary")

@@ -9,6 +9,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -102,6 +103,25 @@ def test_repeated_passages_match_a_plain_scan(odd_docs, no_docs):
     assert remove_repeats(no_docs).count() == 0
 
 
+def test_texts_around_a_common_line_are_spread(spark, monkeypatch):
+    random = np.random.default_rng(3)
+    words = lambda: "".join(map(chr, random.integers(97, 123, 70)))
+    line, after = "This line of eighty bytes stands in every document, with other text around it.\n\n", [words() for _ in range(1500)]
+    rows = [(i, words() + line + after[i % 1500]) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)
+    shares, apply = [], GroupedData.applyInArrow
+
+    def measured(grouped, *args):
+        sizes = [r[1] for r in grouped._df.groupBy("bucket").agg(F.sum(F.length("records"))).collect()]
+        shares.append(max(sizes) / sum(sizes))
+        return apply(grouped, *args)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", measured)
+    found = {r.doc_id: (r.n_bytes, bytes(r.kept)) for r in remove_repeats(docs).collect()}
+    assert found == plain_cut(docs.orderBy("doc_id").collect())
+    assert max(shares) < 0.5
+
+
 def test_token_counts_equal_the_tokenizer(spark, no_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
