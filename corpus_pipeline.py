@@ -28,20 +28,34 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document, the one with the smallest id, of each group that shares four fifths of its shingles.
 
-    Rows without an id are kept. Of rows that repeat an id one is kept.
+    Rows without an id are kept. Of rows that repeat both id and text one is kept; different texts
+    with one id are different documents.
     """
-    groups = stage(similar_groups(docs, words=5, percent=80), "groups")
-    copies = stage(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct(), "copies")
-    firsts = groups.where(F.col("doc_id") == F.col("component_id"))
-    repeated = stage(firsts.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
-    kept = join_few(docs, copies, "doc_id", "left_anti")
-    once = join_few(kept, repeated, "doc_id", "left_anti")
-    return once.unionByName(join_few(kept, repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    own = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    docs = docs.withColumn("_row", F.when(F.col("doc_id").isNotNull(), own))
+    groups = stage(similar_groups(docs.select(F.col("_row").alias("doc_id"), "text"), words=5, percent=80), "groups")
+    groups = groups.withColumnRenamed("doc_id", "_row")
+    copies = stage(groups.where(F.col("_row") != F.col("component_id")).select("_row").distinct(), "copies")
+    firsts = groups.where(F.col("_row") == F.col("component_id"))
+    repeated = stage(firsts.groupBy("_row").count().where("count > 1").select("_row"), "repeated-rows")
+    kept = join_few(docs, copies, "_row", "left_anti")
+    once = join_few(kept, repeated, "_row", "left_anti")
+    return once.unionByName(join_few(kept, repeated, "_row", "left_semi").dropDuplicates(["_row"])).drop("_row")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts passages that stand earlier in the corpus out of the texts; no document goes."""
-    return without_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Cuts passages that stand earlier in the corpus out of the texts; no document goes.
+
+    Different texts with one id count as documents after all others, each with a place of its own.
+    """
+    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.xxhash64("text").alias("text"))
+    shared = texts.groupBy("doc_id").agg(F.min("text").alias("least"), F.max("text").alias("most"))
+    shared = stage(shared.where("least != most").select("doc_id", F.lit(True).alias("_shared")), "shared-ids")
+    last = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2).bitwiseOR(F.lit(1 << 62))
+    placed = join_few(docs, shared, "doc_id", "left").withColumn("_id", F.col("doc_id"))
+    placed = placed.withColumn("doc_id", F.when(F.col("_shared"), last).otherwise(F.col("doc_id"))).drop("_shared")
+    cut = without_repeats(placed).withColumn("doc_id", F.col("_id")).withColumn("n_chars", F.length("text").cast("long"))
+    return cut.select(*[f"`{c}`" for c in docs.columns], *([] if "n_chars" in docs.columns else ["n_chars"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
