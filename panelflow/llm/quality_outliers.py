@@ -1,8 +1,9 @@
 """Quality rules: fixed limits, then multivariate outliers within each language and source.
 
-Means and covariances of a few text statistics are estimated from the half or more of each group's
-texts that lie closest together (minimum covariance determinant), so junk does not shift them.
-Texts far away by Mahalanobis distance are rejected.
+Means and covariances of a few text statistics are estimated from the three quarters of each group's
+texts that lie closest together (minimum covariance determinant), so junk does not shift them as long
+as it makes up less than about a quarter of the group. Beyond that, junk that is alike counts as usual
+there and is kept. Texts far away by Mahalanobis distance are rejected.
 """
 
 from __future__ import annotations
