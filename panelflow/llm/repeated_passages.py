@@ -3,10 +3,9 @@
 Every window of ``LENGTH`` bytes has an anchor: the stretch in it with the least hash, so equal
 windows have equal anchors at the same place. Runs of windows with one anchor are units, and all
 units with equal anchors meet in one task. Units with equal texts need no comparison: all but the
-first are repeats. Where texts around an anchor differ, their Burrows-Wheeler transforms are merged:
-the rows of all texts start in any order, and each round moves every row one block back and deals
-the rows out by that block without changing the order of equals. After as many rounds as a window
-has blocks, rows that share a whole window lie side by side; such an interval is a repeated string.
+first are repeats. Where texts around an anchor differ, their windows are sorted by hashes of their
+blocks, from the last block to the first, without changing the order of equals. Then equal windows
+lie side by side; such an interval is a repeated string.
 
 Around a line that very many documents share, one task could not hold all texts. There each task
 keeps the earliest place of every window, and these are dealt out by a hash of the whole window.
@@ -25,7 +24,7 @@ from panelflow.llm.records import bucket_count, pack, unpack
 from panelflow.llm.staging import stage
 from panelflow.llm.text_arrays import RangeHash, text_bytes
 
-#: Bytes of the shortest passage that counts, of the symbols of its transform, and of an anchor.
+#: Bytes of the shortest passage that counts, of the blocks it is sorted by, and of an anchor.
 LENGTH, BLOCK, ANCHOR = 100, 25, 37
 #: Windows cut at once; a place among them and their anchors fits the low bits of a hash.
 _WINDOWS, _PLACE_BITS = 1 << 22, 23
@@ -73,8 +72,8 @@ def cut_units(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return owner, starts - offsets[owner], stops - starts, grams[anchors[kept]], texts
 
 
-def merge_transforms(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order of the rows (starts of whole windows in ``data``) in the merged transform, and where
+def sort_windows(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order of the rows (starts of whole windows in ``data``) by the hashes of their blocks, and where
     among them a new interval of equal windows begins."""
     blocks = RangeHash(data).windows(BLOCK)
     order = np.arange(len(rows))
@@ -255,7 +254,7 @@ def _compare_texts(docs: DataFrame, wanted: DataFrame, buckets: int) -> DataFram
             return _by_document(_settle(unpack(values, _WINDOW))[1], "removed")
         texts = unpack(values, _TEXT)
         text, place = _places(texts)
-        order, new = merge_transforms(np.ascontiguousarray(texts["bytes"]).ravel(), text * _TEXT["bytes"].shape[0] + place)
+        order, new = sort_windows(np.ascontiguousarray(texts["bytes"]).ravel(), text * _TEXT["bytes"].shape[0] + place)
         interval = np.cumsum(new) - 1
         repeated = np.bincount(interval)[interval] > 1
         order = order[repeated]
