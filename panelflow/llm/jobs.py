@@ -12,6 +12,7 @@ from panelflow.llm import (
     decontamination,
     language_id,
     mixing,
+    page_text,
     quality_outliers,
     repeated_passages,
     similarity_join,
@@ -104,3 +105,8 @@ def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_predictability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the other documents predict each one, word by word."""
     return backoff_scores.backoff_scores(_read(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return page_text.extract_text(_read(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
