@@ -65,7 +65,7 @@ def test_tree_passes_over_far_leaves_but_never_over_a_partner(spark):
     leaf, _ = search._descend(nodes, whole)
     anchors = whole[::30]
     scores = anchors @ whole.T
-    low, high = np.full((len(anchors), 1), 60_000.0), np.full((len(anchors), 1), 64_000.0)
+    low, high = np.full((len(anchors), 1), 62_000.0), np.full((len(anchors), 1), 66_000.0)
     reached = np.zeros((len(anchors), leaf.max() + 1), bool)
     for there, who in search._reachable(nodes, anchors, low, high):
         reached[who, there] = True
