@@ -148,6 +148,7 @@ class SalesRules:
     invoice_edge: str = "M"
     credit_note_types: tuple[str, ...] = ("ZNC",)
     return_types: tuple[str, ...] = ("ZDEV", "ZDV1")
+    cancellation_types: tuple[str, ...] = ("S1",)
     # Inclusive upper cuts, in days, of the ageing bands and the open-demand segments.
     day_cuts: tuple[int, ...] = (7, 15, 30, 45, 60)
     positioning_threshold: float = 0.5
@@ -216,6 +217,13 @@ class CompanyProfile:
     )
 
 
+# Companies that the customs analysis is run for, by name.
+COMPANIES: dict[str, CompanyProfile] = {
+    "VETALCO": CompanyProfile(),
+    "BRUMAL": CompanyProfile(tax_ids=("70000000", "70009973"), name="BRUMAL", brand="BRUMAL"),
+}
+
+
 @dataclass(frozen=True)
 class CustomsRules:
     """Reading of the free-text measures and units of customs lines."""

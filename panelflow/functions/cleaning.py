@@ -100,3 +100,12 @@ def lookup(c: Column | str, pairs: Iterable[tuple[object, object]]) -> Column:
 def safe_ratio(num: Column, den: Column) -> Column:
     """``num / den`` as double, NULL when the divisor is zero or NULL."""
     return F.when(den != 0, num.cast("double") / den.cast("double"))
+
+
+def round_sum(total: Column | str, places: int) -> Column:
+    """Rounds a sum of doubles the same way whatever the order its rows were added in.
+
+    That order changes the last binary digits only. They are rounded away first, so that a total
+    halfway between two results always goes up.
+    """
+    return F.round(F.round(_col(total), places + 4), places)

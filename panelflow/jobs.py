@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from panelflow.config import REPLICA_DAY, CompanyProfile, ExportRules, SalesRules, StockReportRules
 from panelflow.functions.cleaning import to_number
 from panelflow.functions.measures import thickness_mm, width_in
-from panelflow.operators import analytics, document_graph, estimation, quality, risk
+from panelflow.operators import allocation, analytics, backlog, document_graph, estimation, exporters, forecast, quality, risk
 from panelflow.operators import customs as cus
 from panelflow.operators import documents as docs
 from panelflow.operators import exports as exp
@@ -28,14 +28,17 @@ from panelflow.operators import materials as mat
 from panelflow.operators import orders as ord_
 from panelflow.operators import packing as pack
 from panelflow.plans import customs as customs_plan
+from panelflow.plans import daily, fulfilment_dates
 from panelflow.plans.exports import ExportPlan
 from panelflow.plans import sales as sales_plan
-from panelflow.plans.sales import SalesPlan
+from panelflow.plans.sales import LINE_KEY, SalesPlan
 from panelflow.plans import stock as stock_plan
 from panelflow.sources.sinks import output_root, write_partition, write_table
 from panelflow.sources.tables import SCHEMAS, Tables, table_path
 from panelflow.streaming import jobs as streams
 
+FIRST_BACKLOG_MONDAY = date(2026, 1, 5)
+
 
 def _tables(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(spark, data_dir)
@@ -193,6 +196,14 @@ def return_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.return_rollup(t.doc_flow, t.billing_header)
 
 
+def shipped_not_billed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines that left the warehouse but have no invoice that stands."""
+    t = _tables(spark, data_dir)
+    return docs.shipped_not_billed(
+        t.order_item, t.doc_flow, t.delivery, t.billing_header, t.billing_cancellation, REPLICA_DAY
+    )
+
+
 def line_document_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries, invoices, credit notes and returns of each order line in one row."""
     t = _tables(spark, data_dir)
@@ -292,6 +303,28 @@ def stock_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stock_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promises logistics stock to open lines, earliest preferred date first and no unit twice."""
+    p = _sales(spark, data_dir)
+    lines = inv.open_demand(p.sized_lines.join(p.deliveries, LINE_KEY, "left"), p.as_of, p.rules)
+    return allocation.allocate_stock(allocation.competing_lines(lines), inv.stock_units(p.t.stock, p.rules.stock))
+
+
+def open_backlog_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open and late backlog per logistics zone as it stood on every Monday of the year so far."""
+    p = SalesPlan(_tables(spark, data_dir), REPLICA_DAY, replace(SalesRules(), start=date(1900, 1, 1)))
+    issued = docs.first_goods_issue(p.t.doc_flow, p.t.delivery, p.rules)
+    lines = p.sized_lines.join(issued, LINE_KEY, "left")
+    return backlog.backlog_history(lines, p.routing, FIRST_BACKLOG_MONDAY, REPLICA_DAY)
+
+
+def fulfilment_changes(
+    spark: SparkSession, data_dir: str, report_date: date | None = None, prior_date: date | None = None
+) -> DataFrame:
+    """Lines whose fulfilment category moved between two reporting dates, by default the last week."""
+    return fulfilment_dates.fulfilment_changes(_tables(spark, data_dir), report_date, prior_date)
+
+
 def stock_positioning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per in-scope line and ship-to: whether stock sits at the serving centre or is missing."""
     p = _sales(spark, data_dir)
@@ -510,6 +543,11 @@ def customs_top_exporters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cus.top_exporters(_customs(spark, data_dir))
 
 
+def customs_exporter_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One entry per exporter of the customs table, rows without a tax id assigned by name."""
+    return exporters.exporter_registry(_customs(spark, data_dir))
+
+
 def company_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched customs rows per attribution, split by the rule that matched them."""
     return cus.match_audit(_customs(spark, data_dir), CompanyProfile())
@@ -542,6 +580,12 @@ def report_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def customs_company_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes every company's customs tables as CSV and returns the written destination summaries."""
+    folder = f"{output_root(spark)}/customs_csv"
+    return customs_plan.publish_company_csv(spark, _customs(spark, data_dir), folder, REPLICA_DAY)
+
+
 # Sales fulfilment reports
 
 HISTORY_DATES = (date(2026, 3, 1), date(2026, 4, 1), date(2026, 5, 1), REPLICA_DAY)
@@ -584,6 +628,19 @@ def fulfilment_history_snapshots(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def daily_reports(
+    spark: SparkSession, data_dir: str, report_date: date = REPLICA_DAY, company: str = "VETALCO"
+) -> DataFrame:
+    """Runs all four reports for one date and company and returns their headline figures."""
+    return daily.run_reports(_tables(spark, data_dir), report_date, company, f"{output_root(spark)}/daily")
+
+
+def daily_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures of this month's run for one company and last month's for the other."""
+    this_month = daily_reports(spark, data_dir, REPLICA_DAY, "VETALCO")
+    return this_month.unionByName(daily_reports(spark, data_dir, date(2026, 5, 15), "BRUMAL"))
+
+
 # Audits and distribution views
 
 
@@ -706,12 +763,29 @@ def export_shipment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return exp.shipment_summary(_exports(spark, data_dir).staged)
 
 
+def export_shipment_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How full the containers, trucks and vessel slots of each export shipment are."""
+    p = _exports(spark, data_dir)
+    return exp.shipment_load(p.staged, p.t.shipment_equipment, p.rules)
+
+
 def repack_savings_by_material(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and loose pieces breaking the current pack against the suggested pack."""
     hist = _sales(spark, data_dir).histogram
     return pack.repack_savings(hist, pack.suggest_pack_size(hist))
 
 
+def material_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast of each material's ordered quantity for the next four weeks, with a holdout."""
+    t = _tables(spark, data_dir)
+    lines = t.order_item.join(t.order_header.select("order_id", "created"), "order_id")
+    lines = lines.join(t.material.select("material_id", "units"), "material_id", "left")
+    lines = lines.withColumn("base_quantity", ord_.base_quantity_col())
+    path = f"{output_root(spark)}/_staging/material_demand/{REPLICA_DAY.isoformat()}"
+    write_table(forecast.demand_by_period(lines, REPLICA_DAY), path)
+    return forecast.demand_forecast(spark.read.parquet(path))
+
+
 def customs_company_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company's share of FOB and m3 per destination and year, with its FOB rank."""
     return cus.company_market_share(_customs(spark, data_dir), CompanyProfile())

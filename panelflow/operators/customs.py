@@ -21,6 +21,7 @@ from panelflow.functions.cleaning import (
     blank_to_null,
     is_bad_number,
     parse_year_month,
+    round_sum,
     safe_ratio,
     to_number,
 )
@@ -165,9 +166,9 @@ def trade_summary(detail: DataFrame, by: Sequence[str]) -> DataFrame:
     return agg.select(
         *by,
         "rows",
-        F.round("m3_sum", 1).alias("m3"),
-        F.round(F.col("kg_sum") / 1000.0, 1).alias("tonnes"),
-        F.round("fob_sum", 0).alias("fob_usd"),
+        round_sum("m3_sum", 1).alias("m3"),
+        round_sum(F.col("kg_sum") / 1000.0, 1).alias("tonnes"),
+        round_sum("fob_sum", 0).alias("fob_usd"),
         F.round(safe_ratio(F.col("fob_with_m3"), F.col("m3_sum")), 1).alias("fob_per_m3"),
         F.round(safe_ratio(F.col("fob_sum"), F.col("kg_sum")), 3).alias("fob_per_kg"),
     )
@@ -200,9 +201,9 @@ def volume_validation(detail: DataFrame) -> DataFrame:
     return agg.select(
         "year",
         "rows",
-        F.round("reported", 2).alias("reported_m3"),
-        F.round("geometric", 2).alias("geometric_m3"),
-        F.round(F.col("kg") / 1000.0, 2).alias("tonnes"),
+        round_sum("reported", 2).alias("reported_m3"),
+        round_sum("geometric", 2).alias("geometric_m3"),
+        round_sum(F.col("kg") / 1000.0, 2).alias("tonnes"),
         F.round(safe_ratio(F.col("geometric"), F.col("reported")), 2).alias("geo_vs_reported"),
         F.round(safe_ratio(F.col("kg"), F.col("geometric")), 2).alias("density_kg_m3"),
     )
@@ -376,10 +377,10 @@ def company_market_share(customs: DataFrame, company: CompanyProfile = CompanyPr
     return own.select(
         "destination",
         "year",
-        F.round("fob_usd", 0).alias("company_fob_usd"),
-        F.round("market_fob", 0).alias("market_fob_usd"),
+        round_sum("fob_usd", 0).alias("company_fob_usd"),
+        round_sum("market_fob", 0).alias("market_fob_usd"),
         F.round(safe_ratio(F.col("fob_usd"), F.col("market_fob")), 4).alias("fob_share"),
-        F.round("m3", 1).alias("company_m3"),
+        round_sum("m3", 1).alias("company_m3"),
         F.round(safe_ratio(F.col("m3"), F.col("market_m3")), 4).alias("m3_share"),
         F.col("fob_rank").cast("int").alias("fob_rank"),
         F.col("exporters").cast("bigint").alias("exporters"),

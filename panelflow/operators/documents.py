@@ -24,9 +24,9 @@ def _sorted_list(c: Column) -> Column:
     return F.array_join(F.array_sort(F.collect_set(c)), ", ")
 
 
-def delivery_rollup(flow: DataFrame, delivery: DataFrame, rules: SalesRules = SalesRules()) -> DataFrame:
-    """Per order line over its delivery edges: first delivery created, last real goods issue
-    and total delivered quantity of the delivery items the edges point at.
+def delivery_edges(flow: DataFrame, delivery: DataFrame, rules: SalesRules = SalesRules()) -> DataFrame:
+    """Each delivery edge once, with the delivery's creation date (``created``), its real goods
+    issue (``real_issue``) and the quantity of the items the edge points at (``edge_qty``).
 
     Repeated edges are collapsed after the join, by edge key: the join output is already
     partitioned by the delivery, which the per-edge grouping reuses, so removing repeats costs
@@ -47,18 +47,37 @@ def delivery_rollup(flow: DataFrame, delivery: DataFrame, rules: SalesRules = Sa
     )
     real_issue = F.when(F.col("goods_issue") != F.lit(NO_GOODS_ISSUE).cast("date"), F.col("goods_issue"))
     # Every value below depends only on the edge key, so max() picks the one value of a copy.
-    per_edge = joined.groupBy(*EDGE_KEY).agg(
+    return joined.groupBy(*EDGE_KEY).agg(
         F.max("created").alias("created"),
         F.max(real_issue).alias("real_issue"),
         F.max(edge_qty).alias("edge_qty"),
     )
-    return per_edge.groupBy(*LINE_KEY).agg(
+
+
+def delivery_rollup(flow: DataFrame, delivery: DataFrame, rules: SalesRules = SalesRules()) -> DataFrame:
+    """Per order line over its delivery edges: first delivery created, last real goods issue
+    and total delivered quantity of the delivery items the edges point at."""
+    return delivery_edges(flow, delivery, rules).groupBy(*LINE_KEY).agg(
         F.min("created").alias("first_delivery_created"),
         F.max("real_issue").alias("last_goods_issue"),
         F.sum("edge_qty").cast("decimal(18,3)").alias("delivered_qty"),
     )
 
 
+def invoice_edges(flow: DataFrame, billing: DataFrame, rules: SalesRules = SalesRules()) -> DataFrame:
+    """Invoice edges of order lines with the type and date of the billing document."""
+    edges = flow.where(F.col("target_type") == rules.invoice_edge).select(*LINE_KEY, "target_id")
+    return edges.join(billing.select(F.col("billing_id").alias("target_id"), "billing_type", "billed"), "target_id")
+
+
+def first_goods_issue(flow: DataFrame, delivery: DataFrame, rules: SalesRules = SalesRules()) -> DataFrame:
+    """Per order line, the earliest real goods issue of its deliveries."""
+    edges = flow.where(F.col("target_type") == rules.delivery_edge).select(*LINE_KEY, "target_id")
+    issued = delivery.where(F.col("goods_issue") != F.lit(NO_GOODS_ISSUE).cast("date"))
+    joined = edges.join(issued.select(F.col("delivery_id").alias("target_id"), "goods_issue"), "target_id")
+    return joined.groupBy(*LINE_KEY).agg(F.min("goods_issue").alias("first_goods_issue"))
+
+
 def billing_rollups(flow: DataFrame, billing: DataFrame, rules: SalesRules = SalesRules()) -> DataFrame:
     """Invoices, credit notes and returns per order line, in one aggregation.
 
@@ -116,6 +135,46 @@ def return_rollup(flow: DataFrame, billing: DataFrame, rules: SalesRules = Sales
     )
 
 
+def shipped_not_billed(
+    items: DataFrame,
+    flow: DataFrame,
+    delivery: DataFrame,
+    billing: DataFrame,
+    cancellations: DataFrame,
+    as_of,
+    rules: SalesRules = SalesRules(),
+) -> DataFrame:
+    """Order lines that left the warehouse by ``as_of`` and have no standing invoice.
+
+    Only finished deliveries count, later goods issues are plans. An invoice that any cancellation
+    names is void; credit notes, returns and cancellations are no invoices. Deliveries are filtered
+    and invoices marked before either meets the edges, and repeated edges change nothing.
+    """
+    day = F.lit(as_of).cast("date")
+    left = delivery.where((F.trim("movement_status") == "C") & (F.col("goods_issue") <= day))
+    left = left.where(F.col("goods_issue") != F.lit(NO_GOODS_ISSUE).cast("date"))
+    shipped = delivery_rollup(flow, left, rules)
+
+    no_invoice = [*rules.credit_note_types, *rules.return_types, *rules.cancellation_types]
+    cancelled = cancellations.select(F.col("cancelled_id").alias("billing_id"), F.lit(True).alias("void"))
+    invoices = billing.where(F.col("billed").isNotNull() & ~F.col("billing_type").isin(no_invoice))
+    invoices = invoices.join(cancelled.dropna().distinct(), "billing_id", "left")
+    edges = flow.where(F.col("target_type") == rules.invoice_edge).select(*LINE_KEY, F.col("target_id").alias("billing_id"))
+    billed = edges.join(invoices.select("billing_id", "void"), "billing_id").groupBy(*LINE_KEY).agg(
+        F.bool_or(F.col("void").isNull()).alias("stands"),
+        F.count_distinct(F.when(F.col("void"), F.col("billing_id"))).alias("void_invoices"),
+    )
+    lines = items.select(*LINE_KEY, "net_value").join(shipped, LINE_KEY).join(billed, LINE_KEY, "left")
+    return lines.where(~F.coalesce("stands", F.lit(False))).select(
+        *LINE_KEY,
+        F.col("last_goods_issue").alias("shipped_on"),
+        F.col("delivered_qty").alias("shipped_qty"),
+        F.coalesce("void_invoices", F.lit(0)).cast("bigint").alias("void_invoices"),
+        F.datediff(day, "last_goods_issue").alias("days_open"),
+        "net_value",
+    )
+
+
 FLAG_COLUMNS = ("invoiced", "has_credit_note", "has_return")
 SUMMARY_COLUMNS = [
     "order_id",

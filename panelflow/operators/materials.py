@@ -72,10 +72,9 @@ def min_order_quantity(material: DataFrame, rules: MaterialRules = MaterialRules
 
 
 def plant_policy(material: DataFrame, rules: MaterialRules = MaterialRules()) -> DataFrame:
-    """Stocking policy and ABC class of each material at one plant, one row per entry."""
-    entries = _entries("plants", lambda p: p["plant"] == rules.plant)
-    return material.select("material_id", F.inline(entries)).select(
-        "material_id", "stock_policy", "abc_class"
+    """Stocking policy and ABC class of each material at one plant, from its first entry for it."""
+    return material.select("material_id", plant_policy_col(rules).alias("entry")).where("entry IS NOT NULL").select(
+        "material_id", "entry.stock_policy", "entry.abc_class"
     )
 
 

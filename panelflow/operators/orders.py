@@ -229,10 +229,15 @@ def unit_factor(rules: SalesRules = SalesRules()) -> Column:
     return F.coalesce(F.array_max(ratios), F.lit(1.0))
 
 
+def base_quantity_col(rules: SalesRules = SalesRules()) -> Column:
+    """Ordered quantity in base units of a line joined to its material's ``units``."""
+    return F.col("quantity").cast("double") * unit_factor(rules)
+
+
 def measure_columns(rules: SalesRules = SalesRules()) -> dict[str, Column]:
     """Base quantity, line m3 and weights of a line joined to its material's units and
     dimensions (``units``, ``unit_m3``, ``unit_gross_kg``, ``unit_net_kg``)."""
-    base = F.col("quantity").cast("double") * unit_factor(rules)
+    base = base_quantity_col(rules)
     return {
         "base_quantity": base,
         "line_m3": F.round(base * F.coalesce(F.col("unit_m3"), F.lit(0.0)), 3),

@@ -21,10 +21,10 @@ WITH rows AS (
     FROM per
     WINDOW w AS (PARTITION BY destination, year)
 )
-SELECT destination, CAST(year AS INTEGER) AS year, round(fob, 0) AS company_fob_usd,
-       round(market_fob, 0) AS market_fob_usd,
+SELECT destination, CAST(year AS INTEGER) AS year, round(round(fob, 4), 0) AS company_fob_usd,
+       round(round(market_fob, 4), 0) AS market_fob_usd,
        round(CASE WHEN market_fob <> 0 THEN fob / market_fob END, 4) AS fob_share,
-       round(m3, 1) AS company_m3,
+       round(round(m3, 5), 1) AS company_m3,
        round(CASE WHEN market_m3 <> 0 THEN m3 / market_m3 END, 4) AS m3_share,
        CAST(fob_rank AS INTEGER) AS fob_rank, exporters
 FROM ranked

@@ -19,7 +19,7 @@ WITH detail AS (
     WHERE month IS NOT NULL AND destination IS NOT NULL
     GROUP BY month, destination
 )
-SELECT month, destination, rows, round(m3, 1) AS m3, round(kg / 1000.0, 1) AS tonnes, round(fob, 0) AS fob_usd,
+SELECT month, destination, rows, round(round(m3, 5), 1) AS m3, round(round(kg / 1000.0, 5), 1) AS tonnes, round(round(fob, 4), 0) AS fob_usd,
        round(CASE WHEN m3 <> 0 THEN fob_m3 / m3 END, 1) AS fob_per_m3,
        round(CASE WHEN kg <> 0 THEN fob / kg END, 3) AS fob_per_kg
 FROM s

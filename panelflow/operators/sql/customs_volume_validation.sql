@@ -28,8 +28,8 @@ WITH detail AS (
            coalesce(sum(net_kg), 0) AS kg
     FROM geo WHERE lf AND m3 > 0 AND year IS NOT NULL GROUP BY year
 )
-SELECT year, rows, round(reported, 2) AS reported_m3, round(geometric, 2) AS geometric_m3,
-       round(kg / 1000.0, 2) AS tonnes,
+SELECT year, rows, round(round(reported, 6), 2) AS reported_m3, round(round(geometric, 6), 2) AS geometric_m3,
+       round(round(kg / 1000.0, 6), 2) AS tonnes,
        round(CASE WHEN reported <> 0 THEN geometric / reported END, 2) AS geo_vs_reported,
        round(CASE WHEN geometric <> 0 THEN kg / geometric END, 2) AS density_kg_m3
 FROM s

@@ -115,6 +115,14 @@ class SalesPlan:
         joined = self.lines.join(self.material_attrs, "material_id", "left")
         return joined.withColumns(ord_.measure_columns(self.rules)).drop("units")
 
+    @cached_property
+    def sized_lines(self) -> DataFrame:
+        """Lines with base quantity and m3 only, for results that need no other attribute."""
+        sizes = self.t.material.select("material_id", "units", mat.unit_m3(self.rules.materials).alias("unit_m3"))
+        measures = ord_.measure_columns(self.rules)
+        joined = self.lines.join(sizes, "material_id", "left")
+        return joined.withColumns({name: measures[name] for name in ("base_quantity", "line_m3")}).drop("units")
+
     # Documents
 
     @cached_property

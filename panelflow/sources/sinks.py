@@ -55,6 +55,29 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+#: How CSV files are written and read so that nothing is lost: quotes are doubled, spaces and line
+#: breaks stay, NULL is an empty field and an empty text a quoted one.
+CSV_OPTIONS = {
+    "header": True,
+    "encoding": "UTF-8",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Writes ``df`` as CSV with a header at ``path``, replacing what a previous run left there."""
+    df.write.mode("overwrite").options(**CSV_OPTIONS, nullValue="", emptyValue='""').csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Reads back what ``write_csv`` wrote. An empty field is NULL; no text looks like the marker here."""
+    options = {"multiLine": True, "nullValue": "\u0001null", "emptyValue": "", "maxCharsPerColumn": -1}
+    return spark.read.schema(schema).options(**CSV_OPTIONS, **options).csv(path)
+
+
 def write_partition(df: DataFrame, path: str, column: str, value: str) -> None:
     """Replaces one partition of the table at ``path``, also when ``df`` has no rows; others stay."""
     write_table(df.drop(column), f"{path}/{column}={value}")

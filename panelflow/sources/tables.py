@@ -90,6 +90,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "billing_header": _struct(
         ("billing_id", S), ("billing_type", S), ("billed", D), ("currency", S)
     ),
+    "billing_cancellation": _struct(("billing_id", S), ("cancelled_id", S)),
     "material": _struct(
         ("material_id", S),
         ("material_type", S),
@@ -135,6 +136,15 @@ SCHEMAS: dict[str, T.StructType] = {
         ("customer_name", S),
         ("destination", S),
     ),
+    "shipment_equipment": _struct(
+        ("reservation_id", S),
+        ("booking", S),
+        ("vessel", S),
+        ("voyage_start", S),
+        ("equipment_type", S),
+        ("units", T.LongType()),
+        ("unit_capacity_m3", QTY),
+    ),
     # Customs measures arrive as text and are coerced by the customs operators.
     "customs_line": _struct(
         ("month", S),

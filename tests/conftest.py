@@ -16,10 +16,12 @@ TABLES = (
     "doc_flow",
     "delivery",
     "billing_header",
+    "billing_cancellation",
     "material",
     "material_class",
     "stock",
     "export_line",
+    "shipment_equipment",
     "customs_line",
     "code_text",
 )
