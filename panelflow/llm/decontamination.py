@@ -24,8 +24,12 @@ EDIT_SHARE = 0.2
 #: Random walks, keys from each, and places sampled for a key: an item at the edit limit is still
 #: found with a chance of about 0.99, one with few edits practically always.
 WALKS, KEYS, PLACES = 8, 8, 2
-#: Items searched in one pass over the documents.
-ITEMS_PER_PASS = 50_000
+#: Items searched in one pass over the documents, and bytes of their texts, at most (about).
+ITEMS_PER_PASS, BYTES_PER_PASS = 50_000, 32 << 20
+#: Shorter items, such as a single word, stand in texts that never saw the benchmark.
+LEAST_WORDS = 5
+#: Steps of walks kept at once.
+WALK_ROOM = 1 << 22
 _FILTER_BITS = 22
 
 
@@ -53,7 +57,21 @@ def _grams(words: np.ndarray, size: int) -> np.ndarray:
 
 
 def _keys(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Hash keys (window, key) of the windows of ``words`` at ``starts`` with ``sizes`` words."""
+    """Hash keys (window, key) of the windows of ``words`` at ``starts`` with ``sizes`` words.
+
+    Windows of like length are walked together, so that a long one takes no room for the others.
+    """
+    keys = np.zeros((len(starts), WALKS * KEYS), dtype=np.uint64)
+    order, first = np.argsort(sizes, kind="stable")[::-1], 0
+    while first < len(order):
+        last = first + max(1, WALK_ROOM // max(1, 2 * int(sizes[order[first]])))
+        some = order[first:last]
+        keys[some] = _walk(words, starts[some], sizes[some])
+        first = last
+    return keys
+
+
+def _walk(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     keys = np.zeros((len(starts), WALKS * KEYS), dtype=np.uint64)
     if not len(starts):
         return keys
@@ -109,7 +127,7 @@ class Items:
     @classmethod
     def of(cls, ids: list, texts: pa.Array) -> Items:
         words = [h[a:b] for h, _, _, at in _words(texts) for a, b in zip(at[:-1], at[1:])]
-        kept = [i for i, w in enumerate(words) if len(w)]
+        kept = [i for i, w in enumerate(words) if len(w) >= LEAST_WORDS]
         ids, words = [ids[i] for i in kept], [words[i] for i in kept]
         grams: dict[int, list] = {}
         for i, w in enumerate(words):
@@ -170,7 +188,8 @@ class Items:
 def _passes(benchmark: DataFrame) -> Iterator[Items]:
     """The items in groups of bounded size."""
     benchmark = benchmark.select("item_id", "text").where(F.col("text").isNotNull())
-    passes = max(1, -(-benchmark.count() // ITEMS_PER_PASS))
+    count, size = benchmark.agg(F.count(F.lit(1)), F.sum(F.octet_length("text"))).first()
+    passes = max(1, -(-count // ITEMS_PER_PASS), -(-(size or 0) // BYTES_PER_PASS))
     for k in range(passes):
         rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).orderBy("item_id", "text").toArrow()
         yield Items.of(rows.column("item_id").to_pylist(), rows.column("text").combine_chunks())
@@ -180,8 +199,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Rows (doc_id, item_id, edits, item_words, start, end) for each item found in a document.
 
     An item is found where a stretch of the text equals it up to edits of a fifth of its words; the
-    best stretch is given, in bytes. Case and ASCII punctuation do not count. Items without a word
-    and NULL or empty texts match nothing; repeated documents and items are each reported.
+    best stretch is given, in bytes. Case and ASCII punctuation do not count. Items of fewer
+    than ``LEAST_WORDS`` words and NULL or empty texts match nothing; repeated documents and items are each reported.
     """
     id_type, item_type = (t.schema[c].dataType.simpleString() for t, c in ((docs, "doc_id"), (benchmark, "item_id")))
     results = []

@@ -110,7 +110,10 @@ class LanguageModel:
 
 
 def fit(rows: DataFrame) -> LanguageModel:
-    """Learns from rows (text, lang). They come to the driver as vectors: pass a bounded sample."""
+    """Learns from rows (text, lang). They come to the driver as vectors: pass a bounded sample.
+
+    Without a text that has a letter and a language, the model knows no language.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,7 +123,7 @@ def fit(rows: DataFrame) -> LanguageModel:
     known = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("text", "lang")
     sample = known.mapInArrow(run, "lang string, x binary").toArrow().to_pydict()
     if not sample["lang"]:
-        raise ValueError("no text with a letter and a language to learn from")
+        return LanguageModel(Machines([], np.zeros((0, SLOTS + 1), np.float32)), {})
     x = np.frombuffer(b"".join(sample["x"]), dtype=np.float32).reshape(-1, SLOTS)
     order = np.lexsort([x[:, 0], x.sum(axis=1), np.array(sample["lang"])])  # whatever order rows came in
     x, labels = x[order], np.array(sample["lang"], dtype=object)[order]
@@ -134,7 +137,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Language of every whole text: doc_id, lang_pred, family and score (0 to 1).
 
     The score is the chance against the closest rival family times that against the closest rival
-    language. A NULL text or one without a letter is ``und`` with score 0. One row for each input row.
+    language. A NULL text or one without a letter is ``und`` with score 0, and so is every text if the
+    model knows no language. One row for each input row.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -165,6 +169,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 names=["doc_id", "lang_pred", "family", "score"],
             )
 
+    if not model.languages:
+        return docs.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(None).cast("string").alias("family"), F.lit(0.0).alias("score"))
     known = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("known")
     schema = f"doc_id {id_type}, lang_pred string, family string, score double"
     return docs.select("doc_id", "text", known).mapInArrow(run, schema)

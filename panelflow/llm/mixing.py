@@ -5,9 +5,10 @@ placed, within the window of slots that its source's weight gives it; in each sl
 block with the earliest deadline is placed. After any number of slots each source is less than one
 block away from its share. When a source runs out, the others share its slots by their weights.
 
-Sources too light for slots of their own are pooled with others of like volume. A pool weighs as
-much as its sources together and takes slots as a source does. Within it, each source's documents
-are spread evenly, by hash, from the start to the moment when the source's weight has used it up.
+Light sources are pooled with others of like volume, so that the schedule stays small however many
+there are. A pool weighs as much as its sources together and takes slots as a source does. Within
+it the documents of its sources are due by the same rule, each when its source's weight has paid for
+those before it, and fill the pool's slots in that order.
 """
 
 from __future__ import annotations
@@ -110,6 +111,23 @@ def _pools(others: DataFrame, parts: int) -> list[dict]:
     return [pool | {"parts": max(1, round(parts * pool["weight"] / whole))} for pool in pools]
 
 
+def _courses(others: DataFrame) -> DataFrame:
+    """How much of each pool is placed by each of ``RANGES`` moments: (pool, moment, done, more).
+
+    A source is used up evenly until its ``end``, all sources side by side. ``more`` is what the time
+    up to the next moment adds.
+    """
+    ended = F.ceil(F.col("end") * RANGES)
+    steps = others.groupBy("pool", ended.alias("moment")).agg(F.sum("volume").alias("volume"), F.sum(F.col("volume") / F.col("end")).alias("rate"))
+    idle = steps.select("pool").distinct().withColumn("moment", F.explode(F.sequence(F.lit(0), F.lit(RANGES))))
+    steps = idle.join(steps, ["pool", "moment"], "left").fillna(0, ["volume", "rate"])
+    by = Window.partitionBy("pool").orderBy("moment")
+    ahead = F.coalesce(F.sum("rate").over(by.rowsBetween(1, Window.unboundedFollowing)), F.lit(0.0))
+    done = F.sum("volume").over(by.rowsBetween(Window.unboundedPreceding, 0)) + F.col("moment") / RANGES * ahead
+    steps = steps.select("pool", "moment", done.alias("done"))
+    return steps.withColumn("more", F.lead("done").over(by) - F.col("done"))
+
+
 def mix_sources(
     docs: DataFrame, parts: Mapping[str | None, int], block: int, size: Column | None = None, rest: int = 1,
     volumes: DataFrame | None = None,
@@ -126,50 +144,54 @@ def mix_sources(
     fills. An empty table gives an empty result.
     """
     docs = docs.drop("mix_slot", "mix_offset")
-    columns = docs.columns
     volumes = source_volumes(docs, size) if volumes is None else volumes
     label = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))  # of a source; NULL has one, too
     finer = max(1, PERIOD // (sum(parts.values()) + rest))
     weights = {"" if name is None else f"={name}": n * finer for name, n in parts.items()}
     named = label.isin(*weights) if weights else F.lit(False)
     amounts = {r[0]: r[1] for r in volumes.where(named).select(label, "volume").collect()}
-    others = volumes.where(~named)
+    others = volumes.where(~named).select(label.alias("label"), "volume")
     pool, top = F.lit(None).cast("string"), F.lit(None).cast("long")
     for number, own in reversed(list(enumerate(_pools(others, rest * finer)))):
         weights[f"~{number}"], amounts[f"~{number}"] = own["parts"], own["volume"]
         inside = F.col("volume") <= own["top"]
         pool, top = F.when(inside, F.lit(f"~{number}")).otherwise(pool), F.when(inside, F.lit(own["top"])).otherwise(top)
-    others = others.select(
-        label.alias("_mix_source"), pool.alias("_mix_pool"), F.pow(F.col("volume") / top, F.lit(TEMPER)).alias("_mix_end")
-    )
-
-    even = F.xxhash64(F.lit("mix"), "doc_id", "text")
-    # Sources with slots of their own have no partner in the join; their rows are dealt out evenly.
-    source = F.when(named, F.concat(F.lit("~"), even.cast("string"))).otherwise(label)
-    spread = F.shiftrightunsigned("_mix_place", 11) * F.lit(2.0**-53) * F.col("_mix_end") * F.lit(2.0**63)
-    numbered = docs.select("*", label.alias("_mix_label"), source.alias("_mix_source"), _volume(size).alias("_mix_size"), even.alias("_mix_place"))
-    numbered = numbered.join(others, "_mix_source", "left").select(
-        *[f"`{c}`" for c in columns], "_mix_size", F.coalesce("_mix_pool", "_mix_label").alias("_mix_group"),
-        F.coalesce(spread.cast("long"), "_mix_place").alias("_mix_place"),
-    ).withColumn("_mix_range", F.shiftright("_mix_place", 64 - RANGES.bit_length() + 1).cast("int"))
-    ranges = numbered.groupBy("_mix_group", "_mix_range").agg(F.sum("_mix_size").alias("_mix_before"))
-    before = Window.partitionBy("_mix_group").orderBy("_mix_range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = ranges.withColumn("_mix_before", F.coalesce(F.sum("_mix_before").over(before), F.lit(0)))
+    others = others.select("label", "volume", pool.alias("pool"), F.pow(F.col("volume") / top, F.lit(1 - TEMPER)).alias("end"))
+
+    # Each source is cut into ranges of hash values of about a block, and its rows are numbered range
+    # by range. Sources with slots of their own have no partner in the join with the light ones;
+    # their rows are dealt out evenly there.
+    place = F.xxhash64(F.lit("mix"), "doc_id", "text")
+    alone = F.when(named, F.concat(F.lit("~"), place.cast("string"))).otherwise(label)
+    rows = docs.select(F.struct("*").alias("row"), label.alias("label"), _volume(size).alias("size"), place.alias("place"), alone.alias("alone"))
+    rows = rows.join(others.withColumnRenamed("label", "alone"), "alone", "left")
+    ranges = F.least(F.coalesce(F.ceil(F.col("volume") / block), F.lit(RANGES)), F.lit(RANGES))
+    fine = F.shiftrightunsigned("place", 64 - RANGES.bit_length() + 1)
+    rows = rows.withColumn("range", F.floor(fine * ranges / RANGES))
+    before = Window.partitionBy("label").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = rows.groupBy("label", "range").agg(F.sum("size").alias("before"))
+    sums = sums.withColumn("before", F.coalesce(F.sum("before").over(before), F.lit(0)))
+    own = Window.partitionBy("label", "range").orderBy("place", "row.doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    offset = F.col("before") + F.sum("size").over(own) - F.col("size")
+    rows = rows.join(sums, ["label", "range"]).withColumn("offset", offset)
+
+    # A document of a light source is due when the source's weight has paid for those before it, and
+    # for a part of it that differs by source, so that sources of equal volume take turns.
+    paid = F.col("offset") + F.col("size") * F.pmod(F.xxhash64("label"), F.lit(1024)) / 1024
+    due = paid / F.col("volume") * F.col("end") * RANGES
+    rows = rows.withColumn("due", due).withColumn("moment", F.floor("due"))
+    rows = rows.join(F.broadcast(_courses(others)), ["pool", "moment"], "left")  # bounded by pools and moments
+    within = F.floor(F.col("done") + (F.col("due") - F.col("moment")) * F.col("more"))
+    rows = rows.select("row", F.coalesce("pool", "label").alias("group"), F.coalesce(within, "offset").alias("mix_offset"))
+    rows = rows.withColumn("number", F.floor(F.col("mix_offset") / block))
     blocks = {name: -(-volume // block) for name, volume in amounts.items()}
-    rows = plan_phases(weights, blocks)
     kind = "array<struct<name:string,from:long,to:long,parts:long,period:long,start:long,remainder:long,slot:long>>"
-    plan = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), kind)))
-
-    own = Window.partitionBy("_mix_group", "_mix_range").orderBy("_mix_place", "doc_id", F.length("text"))
-    offset = F.col("_mix_before") + F.sum("_mix_size").over(own.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_mix_size")
-    # Both joined tables are bounded: by ranges and groups, and by groups and parts.
-    placed = numbered.join(F.broadcast(ranges), ["_mix_group", "_mix_range"]).withColumn("mix_offset", offset)
-    placed = placed.withColumn("_mix_block", F.floor(F.col("mix_offset") / block))
-    turn = F.col("_mix_block") - F.col("from")
-    placed = placed.join(
-        F.broadcast(plan),
-        (F.col("_mix_group") == F.col("name")) & (F.col("_mix_block") >= F.col("from"))
-        & (F.col("_mix_block") < F.col("to")) & (turn % F.col("parts") == F.col("remainder")),
+    plan = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(plan_phases(weights, blocks))), kind)))
+    turn = F.col("number") - F.col("from")
+    placed = rows.join(
+        F.broadcast(plan),  # bounded by the groups and their parts
+        (F.col("group") == F.col("name")) & (F.col("number") >= F.col("from"))
+        & (F.col("number") < F.col("to")) & (turn % F.col("parts") == F.col("remainder")),
     )
     slot = F.col("start") + F.floor(turn / F.col("parts")) * F.col("period") + F.col("slot")
-    return placed.select(*[f"`{c}`" for c in columns], slot.alias("mix_slot"), "mix_offset").orderBy("mix_slot", "mix_offset")
+    return placed.select("row.*", slot.alias("mix_slot"), "mix_offset").orderBy("mix_slot", "mix_offset")

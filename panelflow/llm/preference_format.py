@@ -12,21 +12,18 @@ from pyspark.sql import functions as F
 
 #: How a turn is rendered; the markers never survive inside a turn's own text.
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
-#: Turns in one output row; a longer conversation goes on in further rows.
-TURNS_PER_ROW = 256
 
 
 def _plain(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"<\|", "< |")
 
 
-def format_preferences(turns: DataFrame, turns_per_row: int = TURNS_PER_ROW) -> DataFrame:
+def format_preferences(turns: DataFrame) -> DataFrame:
     """Renders pairs given as turns (pair_id, chosen boolean, turn, role, text).
 
-    Returns pair_id, part, prompt_turns, prompt, chosen and rejected; the last two are arrays of
-    (text, trained). A pair has one row for each ``turns_per_row`` turns, numbered by ``part``; its
-    strings and arrays continue from row to row, so no conversation is too long. A turn is common if
-    role and text are equal on both sides (NULL equals NULL) and all turns before it are common.
+    Returns one row per pair, which is one training example however many turns it has: pair_id,
+    prompt_turns, prompt, chosen and rejected; the last two are arrays of (text, trained). A turn is
+    common if role and text are equal on both sides (NULL equals NULL) and all turns before it are common.
     Equal conversations give a prompt and two empty completions; a side without turns gives an empty
     prompt. NULL texts and roles render as empty. Repeated rows count once; if one side holds
     different texts for one turn, the turn is not common and all of them are rendered, in text
@@ -59,7 +56,7 @@ def format_preferences(turns: DataFrame, turns_per_row: int = TURNS_PER_ROW) ->
         .where(~in_prompt | F.col("side"))  # the prompt is rendered once
         .select(
             "pair_id", "prompt_turns", in_prompt.alias("in_prompt"), "side",
-            F.floor(F.col("turn") / turns_per_row).alias("part"), "turn", "text", rendered.alias("rendered"),
+            "turn", "text", rendered.alias("rendered"),
         )
     )
 
@@ -68,7 +65,7 @@ def format_preferences(turns: DataFrame, turns_per_row: int = TURNS_PER_ROW) ->
         return F.flatten(F.transform(rows, lambda row: row["rendered"]))
 
     prompt = F.array_join(F.transform(gathered(F.col("in_prompt")), lambda piece: piece["text"]), "")
-    return pieces.groupBy("pair_id", "part", "prompt_turns").agg(
+    return pieces.groupBy("pair_id", "prompt_turns").agg(
         prompt.alias("prompt"),
         gathered(~F.col("in_prompt") & F.col("side")).alias("chosen"),
         gathered(~F.col("in_prompt") & ~F.col("side")).alias("rejected"),

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelflow.llm.records import bucket_count, pack, unpack
-from panelflow.llm.staging import stage
+from panelflow.llm.staging import join_few, stage, unused_name
 from panelflow.llm.text_arrays import RangeHash, text_bytes
 
 #: Bytes of the shortest passage that counts, of the blocks it is sorted by, and of an anchor.
@@ -267,6 +267,16 @@ def _compare_texts(docs: DataFrame, wanted: DataFrame, buckets: int) -> DataFram
     return packed.groupBy("bucket").applyInArrow(judge, "doc_id long, removed binary")
 
 
+def _in_order(docs: DataFrame, place: str) -> DataFrame:
+    """Adds each document's place in the corpus: its id, or a place of its own behind all others if
+    different texts share the id."""
+    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.xxhash64("text").alias("text"))
+    shared = texts.groupBy("doc_id").agg(F.min("text").alias("least"), F.max("text").alias("most"))
+    shared = stage(shared.where("least != most").select("doc_id", F.lit(True).alias(place)), "shared-ids")
+    last = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2).bitwiseOR(F.lit(1 << 62))
+    return join_few(docs, shared, "doc_id", "left").withColumn(place, F.when(F.col(place), last).otherwise(F.col("doc_id")))
+
+
 def _removals(docs: DataFrame) -> DataFrame:
     """By document: the units and windows that are repeats."""
     buckets = bucket_count(docs)
@@ -274,7 +284,7 @@ def _removals(docs: DataFrame) -> DataFrame:
     wanted = units.where(F.col("wanted").isNotNull()).groupBy("doc_id").agg(_joined("wanted"))
     windows = _compare_texts(docs, wanted, buckets)
     removed = units.where(F.col("removed").isNotNull()).select("doc_id", "removed").unionByName(windows)
-    return removed.groupBy("doc_id").agg(_joined("removed")).select("doc_id", F.col("removed").alias("_removed"))
+    return removed.groupBy("doc_id").agg(_joined("removed")).select("doc_id", "removed")
 
 
 def _cut(text: pa.Scalar, lists: list[bytes] | None) -> tuple[np.ndarray, np.ndarray]:
@@ -298,16 +308,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Strings are judged on the input, not on what is left, and never cross documents. Returns doc_id,
     n_bytes, ``kept`` (the remaining bytes, binary) and ``spans`` (start and end of each removed
     run). One row for each input row. NULL counts as an empty text; texts shorter than ``LENGTH``
-    stay whole. Rows that repeat an id stand at the same place: neither is earlier than the other,
-    and what is cut from one is cut from all. Rows with a NULL id are neither searched nor changed.
+    stay whole. Rows that repeat both id and text stand at the same place: neither is earlier than
+    the other, and what is cut from one is cut from all. Different texts that share an id come after
+    all other documents, each with a place of its own. Rows with a NULL id are neither searched nor
+    changed.
     """
-    docs = docs.select("doc_id", "text")
+    docs = _in_order(docs.select("doc_id", "text"), "place")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         for batch in batches:
             kept, spans = [], []
-            for text, lists in zip(batch.column("text"), batch.column("_removed").to_pylist()):
+            for text, lists in zip(batch.column("text"), batch.column("removed").to_pylist()):
                 data, edges = _cut(text, lists)
                 kept.append(data.tobytes())
                 spans.append([{"start": int(a), "end": int(b)} for a, b in edges])
@@ -318,7 +330,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             )
 
     schema = "doc_id long, n_bytes long, kept binary, spans array<struct<start:long,end:long>>"
-    return docs.join(_removals(docs), "doc_id", "left").mapInArrow(cut, schema)
+    removed = _removals(docs.select(F.col("place").alias("doc_id"), "text")).withColumnRenamed("doc_id", "place")
+    return docs.join(removed, "place", "left").mapInArrow(cut, schema)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -326,16 +339,18 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     A character of which a cut leaves only some bytes is dropped.
     """
-    names = docs.columns
+    names, place, removed = docs.columns, unused_name(docs, "place"), unused_name(docs, "removed")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [
                 _cut(text, lists)[0].tobytes().decode("utf-8", "ignore") if lists else text.as_py()
-                for text, lists in zip(batch.column("text"), batch.column("_removed").to_pylist())
+                for text, lists in zip(batch.column("text"), batch.column(removed).to_pylist())
             ]
             columns = [pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in names]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    joined = docs.join(_removals(docs.select("doc_id", "text")), "doc_id", "left")
+    placed = _in_order(docs, place)
+    cuts = _removals(placed.select(F.col(place).alias("doc_id"), "text"))
+    joined = placed.join(cuts.select(F.col("doc_id").alias(place), F.col("removed").alias(removed)), place, "left")
     return joined.mapInArrow(cut, docs.schema)

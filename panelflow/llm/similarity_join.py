@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from panelflow.llm.components import connected_components
 from panelflow.llm.records import bucket_count, pack, unpack
-from panelflow.llm.staging import join_few, stage
+from panelflow.llm.staging import join_few, stage, unused_name
 from panelflow.llm.text_arrays import RangeHash, mix, shingle_hashes, text_bytes, word_spans
 
 #: Bytes of text of one neighbourhood that one task compares; larger ones are compared in blocks.
@@ -245,8 +245,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     Words are runs of anything but ASCII white space, with A-Z in lower case. Returns doc_id,
     n_shingles and component_id (the smallest doc_id of the group), one row for each input row.
     Texts with fewer words than a shingle are one shingle; texts without words have none and stay
-    alone, each under its own id. Rows that repeat an id keep their own sets. No group is cut, and
-    equal sets are compared as one.
+    alone, each under its own id. Rows that repeat an id keep their own sets. Rows without an id are
+    in no group and link none. No group is cut, and equal sets are compared as one.
     """
     docs = docs.select("doc_id", "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -301,3 +301,22 @@ def _links(texts: DataFrame, words: int, percent: int) -> DataFrame:
     )
     pairs = texts.withColumn("own", own).select("hood", "set", "text", F.inline(others))
     return pairs.groupBy("hood", "x", "y").applyInArrow(compare, "a long, b long")
+
+
+def without_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """One document, the one with the smallest id, of each group that ``similar_groups`` finds.
+
+    All columns are kept. Rows without an id stay. Of rows that repeat both id and text one stays;
+    different texts with one id are different documents.
+    """
+    row = unused_name(docs, "row")
+    own = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    docs = docs.withColumn(row, F.when(F.col("doc_id").isNotNull(), own))
+    groups = stage(similar_groups(docs.select(F.col(row).alias("doc_id"), "text"), words, percent), "groups")
+    groups = groups.withColumnRenamed("doc_id", row)
+    copies = stage(groups.where(F.col(row) != F.col("component_id")).select(row).distinct(), "copies")
+    firsts = groups.where(F.col(row) == F.col("component_id"))
+    repeated = stage(firsts.groupBy(row).count().where("count > 1").select(row), "repeated-rows")
+    kept = join_few(docs, copies, row, "left_anti")
+    once = join_few(kept, repeated, row, "left_anti")
+    return once.unionByName(join_few(kept, repeated, row, "left_semi").dropDuplicates([row])).drop(row)

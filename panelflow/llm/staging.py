@@ -24,6 +24,14 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"{name}_"
+    return name
+
+
 def join_few(docs: DataFrame, few: DataFrame, on: str, how: str) -> DataFrame:
     """Joins a staged table of numbers. If its measured size is small, the texts stay where they are."""
     size = few.count() * 16 * (len(few.columns) + 1)

@@ -29,6 +29,10 @@ EULER = 0.5772156649
 LEAST_SPREAD = 0.1
 
 
+#: Log-odds of every text for a model that has nothing to tell them apart by.
+NO_EVIDENCE = -5.0
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """``log_odds``: by level and bucket; a segment's normalised score is scale * sum - log(size * words)."""
@@ -116,7 +120,8 @@ def _scan(model: ToxicityModel, column: pa.Array) -> Iterator[tuple[int, list[tu
 
 
 def fit(labelled: DataFrame, prior: float = 4.0, drift: float = 2.2) -> ToxicityModel:
-    """Learns from rows (text, label 0 or 1); rows with a NULL label are left out.
+    """Learns from rows (text, label 0 or 1); rows with a NULL label are left out. Without texts of
+    both labels the model scores every text alike, near 0.
 
     Word counts are summed in the tasks into tables of fixed size. The calibration brings one
     number list per row to the driver, so ``labelled`` must be a sample of bounded size.
@@ -171,11 +176,14 @@ def fit(labelled: DataFrame, prior: float = 4.0, drift: float = 2.2) -> Toxicity
 
 
 def _calibrate(model: ToxicityModel, sample: pd.DataFrame) -> ToxicityModel:
-    """Fits the extreme-value law on clean texts, then the chance of a label of 1 given the evidence."""
+    """Fits the extreme-value law on clean texts, then the chance of a label of 1 given the evidence.
+
+    Labels of one kind alone, or none, tell nothing apart; such a model calls no text toxic.
+    """
     sample = sample[sample["words"] > 0]
     clean = sample[sample["label"] == 0]
     if clean.empty or len(clean) == len(sample):
-        return replace(model, offset=float(np.log(model.base / (1 - model.base))))
+        return replace(model, slope=0.0, offset=NO_EVIDENCE)
     top, size = clean["sums"].map(lambda s: max(s, default=0.0)).to_numpy(), np.log(clean["words"].to_numpy())
     spread, joint = top.var() + LEAST_SPREAD, np.mean((top - top.mean()) * (size - size.mean()))
     root = joint**2 - spread * (size.var() - np.pi**2 / 6)
