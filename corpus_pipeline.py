@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 from panelflow.llm import jobs
 from panelflow.llm.decontamination import without_leaks
 from panelflow.llm.repeated_passages import without_repeats
-from panelflow.llm.similarity_join import similar_groups
-from panelflow.llm.staging import join_few, stage
+from panelflow.llm.similarity_join import without_copies
 from panelflow.llm.toxicity import without_toxic
 from panelflow.sources.sinks import output_root
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the documents that the toxicity model does not reject."""
+    """Keeps the documents that the toxicity model does not reject; without labels it rejects none.
+
+    Empty and NULL texts hold no toxic passage and stay, repeated rows are judged alike.
+    """
     return without_toxic(docs, jobs.toxicity_model(spark, sf_dir))
 
 
@@ -31,16 +33,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Rows without an id are kept. Of rows that repeat both id and text one is kept; different texts
     with one id are different documents.
     """
-    own = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
-    docs = docs.withColumn("_row", F.when(F.col("doc_id").isNotNull(), own))
-    groups = stage(similar_groups(docs.select(F.col("_row").alias("doc_id"), "text"), words=5, percent=80), "groups")
-    groups = groups.withColumnRenamed("doc_id", "_row")
-    copies = stage(groups.where(F.col("_row") != F.col("component_id")).select("_row").distinct(), "copies")
-    firsts = groups.where(F.col("_row") == F.col("component_id"))
-    repeated = stage(firsts.groupBy("_row").count().where("count > 1").select("_row"), "repeated-rows")
-    kept = join_few(docs, copies, "_row", "left_anti")
-    once = join_few(kept, repeated, "_row", "left_anti")
-    return once.unionByName(join_few(kept, repeated, "_row", "left_semi").dropDuplicates(["_row"])).drop("_row")
+    return without_copies(docs, words=5, percent=80)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,23 +41,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Different texts with one id count as documents after all others, each with a place of its own.
     """
-    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.xxhash64("text").alias("text"))
-    shared = texts.groupBy("doc_id").agg(F.min("text").alias("least"), F.max("text").alias("most"))
-    shared = stage(shared.where("least != most").select("doc_id", F.lit(True).alias("_shared")), "shared-ids")
-    last = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2).bitwiseOR(F.lit(1 << 62))
-    placed = join_few(docs, shared, "doc_id", "left").withColumn("_id", F.col("doc_id"))
-    placed = placed.withColumn("doc_id", F.when(F.col("_shared"), last).otherwise(F.col("doc_id"))).drop("_shared")
-    cut = without_repeats(placed).withColumn("doc_id", F.col("_id")).withColumn("n_chars", F.length("text").cast("long"))
-    return cut.select(*[f"`{c}`" for c in docs.columns], *([] if "n_chars" in docs.columns else ["n_chars"]))
+    return without_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the documents in which no benchmark item stands."""
+    """Keeps the documents in which no benchmark item stands; empty and NULL texts hold none.
+
+    Items without text, and those of a few words, which stand in many clean texts, are not looked for.
+    """
     return without_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents in the order of the mix, with their place in it."""
+    """All documents in the order of the mix, with their place in it; rows without a source are one source."""
     return jobs.mixed_documents(docs)
 
 
