@@ -293,12 +293,7 @@ def demand_by_centre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per in-scope line: whether the material's network logistics stock covers the line volume."""
-    p = _sales(spark, data_dir)
-    stock = p.stock.select("material_id", "logistics_m3")
-    lines = p.measured_lines.join(stock, "material_id", "left").withColumn(
-        "logistics_m3", F.coalesce(F.col("logistics_m3"), F.lit(0.0))
-    )
-    return lines.select(
+    return _sales(spark, data_dir).stocked_lines.select(
         "order_id", "line_no", "logistics_m3", inv.coverage_col().alias("coverage")
     )
 
@@ -618,10 +613,12 @@ def fulfilment_by_customer_month(spark: SparkSession, data_dir: str) -> DataFram
 def fulfilment_history_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recomputes line fulfilment for each reporting date and replaces only those dates'
     partitions of the history table; returns the history rows of those dates."""
-    t = _tables(spark, data_dir)
     path = f"{output_root(spark)}/fulfilment_history"
-    for day in HISTORY_DATES:
-        write_partition(sales_plan.fulfilment_snapshot(t, day), path, "as_of", day.isoformat())
+    staged = f"{output_root(spark)}/_staging/fulfilment_history"
+    write_table(fulfilment_dates.fulfilment_on(_tables(spark, data_dir), HISTORY_DATES), staged)
+    for i, day in enumerate(HISTORY_DATES):
+        rows = spark.read.parquet(staged).select(F.lit(day).alias("as_of"), *LINE_KEY, F.col(f"on_{i}").alias("fulfilment"))
+        write_partition(rows.where(F.col("fulfilment").isNotNull()), path, "as_of", day.isoformat())
     dates = [F.lit(d).cast("date") for d in HISTORY_DATES]
     return spark.read.parquet(path).where(F.col("as_of").isin(dates)).select(
         "as_of", "order_id", "line_no", "fulfilment"

@@ -28,30 +28,18 @@ def delivery_edges(flow: DataFrame, delivery: DataFrame, rules: SalesRules = Sal
     """Each delivery edge once, with the delivery's creation date (``created``), its real goods
     issue (``real_issue``) and the quantity of the items the edge points at (``edge_qty``).
 
-    Repeated edges are collapsed after the join, by edge key: the join output is already
-    partitioned by the delivery, which the per-edge grouping reuses, so removing repeats costs
-    no exchange of its own.
+    Dates come by delivery and quantities by delivery and line, so an edge never carries the item
+    list of its delivery. Repeated edges are collapsed after the joins, whose partitioning the
+    per-edge grouping reuses.
     """
     edges = flow.where(F.col("target_type") == rules.delivery_edge).select(*EDGE_KEY)
-    deliveries = delivery.select(
-        F.col("delivery_id").alias("target_id"), "created", "goods_issue", "items"
-    )
-    joined = edges.join(deliveries, "target_id")
-    matched = F.filter("items", lambda i: i["line_no"] == F.col("target_line"))
-    zero = F.lit(0).cast("decimal(28,3)")
-    edge_qty = F.when(
-        F.exists(matched, lambda i: i["quantity"].isNotNull()),
-        F.aggregate(
-            matched, zero, lambda acc, i: (acc + F.coalesce(i["quantity"], zero)).cast("decimal(28,3)")
-        ),
-    )
     real_issue = F.when(F.col("goods_issue") != F.lit(NO_GOODS_ISSUE).cast("date"), F.col("goods_issue"))
+    heads = delivery.select(F.col("delivery_id").alias("target_id"), "created", real_issue.alias("real_issue"))
+    items = delivery.select(F.col("delivery_id").alias("target_id"), F.inline("items"))
+    items = items.groupBy("target_id", F.col("line_no").alias("target_line")).agg(F.sum("quantity").alias("edge_qty"))
+    joined = edges.join(heads, "target_id").join(items, ["target_id", "target_line"], "left")
     # Every value below depends only on the edge key, so max() picks the one value of a copy.
-    return joined.groupBy(*EDGE_KEY).agg(
-        F.max("created").alias("created"),
-        F.max(real_issue).alias("real_issue"),
-        F.max(edge_qty).alias("edge_qty"),
-    )
+    return joined.groupBy(*EDGE_KEY).agg(*[F.max(c).alias(c) for c in ("created", "real_issue", "edge_qty")])
 
 
 def delivery_rollup(flow: DataFrame, delivery: DataFrame, rules: SalesRules = SalesRules()) -> DataFrame:
@@ -118,21 +106,28 @@ def _flag(date_col: str) -> Column:
 
 
 def invoice_rollup(flow: DataFrame, billing: DataFrame, rules: SalesRules = SalesRules()) -> DataFrame:
-    return billing_rollups(flow, billing, rules).where("has_invoice_edge").select(
-        *LINE_KEY, "invoice_ids", "invoice_types", "last_invoiced", "invoiced"
-    )
+    """Invoices of each order line; only invoice edges meet the billing documents."""
+    return invoice_edges(flow, billing, rules).groupBy(*LINE_KEY).agg(
+        _sorted_list(F.col("target_id")).alias("invoice_ids"),
+        _sorted_list(F.col("billing_type")).alias("invoice_types"),
+        F.max("billed").alias("last_invoiced"),
+    ).withColumn("invoiced", _flag("last_invoiced"))
+
+
+def _rollup_of_types(flow: DataFrame, billing: DataFrame, types: tuple[str, ...], ids: str, last: str, flag: str) -> DataFrame:
+    """Billing documents of some types per order line, whatever edge leads there; other documents
+    are filtered out before the join."""
+    bills = billing.where(F.col("billing_type").isin(list(types))).select(F.col("billing_id").alias("target_id"), "billed")
+    found = flow.select(*LINE_KEY, "target_id").join(bills, "target_id").groupBy(*LINE_KEY)
+    return found.agg(_sorted_list(F.col("target_id")).alias(ids), F.max("billed").alias(last)).withColumn(flag, _flag(last))
 
 
 def credit_note_rollup(flow: DataFrame, billing: DataFrame, rules: SalesRules = SalesRules()) -> DataFrame:
-    return billing_rollups(flow, billing, rules).where("has_credit_edge").select(
-        *LINE_KEY, "credit_note_ids", "last_credit_note", "has_credit_note"
-    )
+    return _rollup_of_types(flow, billing, rules.credit_note_types, "credit_note_ids", "last_credit_note", "has_credit_note")
 
 
 def return_rollup(flow: DataFrame, billing: DataFrame, rules: SalesRules = SalesRules()) -> DataFrame:
-    return billing_rollups(flow, billing, rules).where("has_return_edge").select(
-        *LINE_KEY, "return_ids", "last_return", "has_return"
-    )
+    return _rollup_of_types(flow, billing, rules.return_types, "return_ids", "last_return", "has_return")
 
 
 def shipped_not_billed(

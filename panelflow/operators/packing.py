@@ -87,6 +87,19 @@ def quantity_histogram(lines: DataFrame) -> DataFrame:
     )
 
 
+def material_histogram(lines: DataFrame, materials: DataFrame, rules: RepackRules = RepackRules()) -> DataFrame:
+    """``quantity_histogram`` of lines that haven't met their material yet.
+
+    Lines are counted by everything that decides about them before the join, so a material with a
+    tenth of all lines joins as a few rows, one for each quantity, unit and channel.
+    """
+    counted = lines.groupBy("material_id", "quantity", "sales_unit", "channel").agg(F.count(F.lit(1)).alias("lines"))
+    joined = counted.join(materials.select("material_id", "level_2", "level_3", "pack_size"), "material_id")
+    return joined.where(in_scope_col(rules)).groupBy("material_id", "quantity").agg(
+        F.sum("lines").alias("n"), F.max("pack_size").alias("pack_size")
+    )
+
+
 def pack_profile(histogram: DataFrame) -> DataFrame:
     """Lines evaluated per material and the share that are multiples of the current pack."""
     multiple = F.when(F.try_mod(F.col("quantity"), F.col("pack_size")) == 0, F.col("n")).otherwise(0)

@@ -28,8 +28,9 @@ def fulfilment_on(
     NULL says that the line was not in scope on that date. With ``rewind`` a date knows only what had
     happened by then: later deliveries, goods issues and invoices don't count for it.
     """
-    edges = docs.delivery_edges(tables.doc_flow, tables.delivery, rules)
-    bills = docs.invoice_edges(tables.doc_flow, tables.billing_header, rules)
+    plan = SalesPlan(tables, max(dates), rules)
+    edges = docs.delivery_edges(plan.flow, tables.delivery, rules)
+    bills = docs.invoice_edges(plan.flow, tables.billing_header, rules)
     shipped, billed = [], []
     for i, day in enumerate(dates):
         until = F.lit(day if rewind else date.max)
@@ -39,7 +40,7 @@ def fulfilment_on(
             F.sum(F.when(known, F.col("edge_qty"))).alias(f"qty_{i}"),
         ]
         billed.append(F.max(F.when(F.col("billed") <= until, F.col("billed"))).alias(f"billed_{i}"))
-    lines = SalesPlan(tables, max(dates), rules).lines
+    lines = plan.lines
     lines = lines.join(edges.groupBy(*LINE_KEY).agg(*shipped), LINE_KEY, "left")
     lines = lines.join(bills.groupBy(*LINE_KEY).agg(*billed), LINE_KEY, "left")
     for i, day in enumerate(dates):

@@ -118,25 +118,43 @@ class SalesPlan:
     @cached_property
     def sized_lines(self) -> DataFrame:
         """Lines with base quantity and m3 only, for results that need no other attribute."""
-        sizes = self.t.material.select("material_id", "units", mat.unit_m3(self.rules.materials).alias("unit_m3"))
+        return self._sized(self.material_sizes)
+
+    @cached_property
+    def stocked_lines(self) -> DataFrame:
+        """``sized_lines`` with the network stock of their material, which joins the material first."""
+        sizes = self.material_sizes.join(self.stock.select("material_id", "logistics_m3"), "material_id", "left")
+        return self._sized(sizes).withColumn("logistics_m3", F.coalesce(F.col("logistics_m3"), F.lit(0.0)))
+
+    @cached_property
+    def material_sizes(self) -> DataFrame:
+        return self.t.material.select("material_id", "units", mat.unit_m3(self.rules.materials).alias("unit_m3"))
+
+    def _sized(self, sizes: DataFrame) -> DataFrame:
         measures = ord_.measure_columns(self.rules)
         joined = self.lines.join(sizes, "material_id", "left")
         return joined.withColumns({name: measures[name] for name in ("base_quantity", "line_m3")}).drop("units")
 
     # Documents
 
+    @cached_property
+    def flow(self) -> DataFrame:
+        """Document edges of the orders in scope, a part of the whole history."""
+        scoped = ord_.scope_orders(self.t.order_header, self.as_of, self.rules)
+        return self.t.doc_flow.join(scoped.select("order_id"), "order_id", "left_semi")
+
     @cached_property
     def deliveries(self) -> DataFrame:
-        return docs.delivery_rollup(self.t.doc_flow, self.t.delivery, self.rules)
+        return docs.delivery_rollup(self.flow, self.t.delivery, self.rules)
 
     @cached_property
     def billing(self) -> DataFrame:
-        return docs.billing_rollups(self.t.doc_flow, self.t.billing_header, self.rules)
+        return docs.billing_rollups(self.flow, self.t.billing_header, self.rules)
 
     @cached_property
     def document_summary(self) -> DataFrame:
         return docs.line_document_summary(
-            self.t.doc_flow, self.t.delivery, self.t.billing_header, self.rules
+            self.flow, self.t.delivery, self.t.billing_header, self.rules
         )
 
     # Line classification
@@ -258,7 +276,10 @@ class SalesPlan:
 
     @cached_property
     def histogram(self) -> DataFrame:
-        return pack.quantity_histogram(self.repack_lines)
+        """In-scope lines per material and quantity."""
+        if self.stage_dir:
+            return pack.quantity_histogram(self.line_results)
+        return pack.material_histogram(self.lines, self.material_attrs, self.rules.repack)
 
     # Orders
 
@@ -387,14 +408,6 @@ class SalesPlan:
         return out.select(*REPORT_COLUMNS)
 
 
-def fulfilment_snapshot(tables: Tables, as_of: date, rules: SalesRules = SalesRules()) -> DataFrame:
-    """Line fulfilment categories as of one date, tagged with that date."""
-    plan = SalesPlan(tables, as_of, rules)
-    return plan.classified_lines.select(
-        F.lit(as_of).cast("date").alias("as_of"), *LINE_KEY, "fulfilment"
-    )
-
-
 def fulfilment_by_customer_month(plan: SalesPlan) -> DataFrame:
     """Fill-rate view: lines per bill-to customer, creation month and fulfilment category.
 
