@@ -36,6 +36,7 @@ from panelflow.plans import stock as stock_plan
 from panelflow.sources.sinks import output_root, write_partition, write_table
 from panelflow.sources.tables import SCHEMAS, Tables, table_path
 from panelflow.streaming import jobs as streams
+from panelflow.streaming import upsert
 
 FIRST_BACKLOG_MONDAY = date(2026, 1, 5)
 
@@ -727,7 +728,7 @@ def order_line_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _stream_root(spark, "order_line_current_state", data_dir, "order_item")
     source = streams.stream_table(spark, data_dir, "order_item")
     streams.start_current_state(source, f"{root}/table", f"{root}/checkpoint").awaitTermination()
-    return streams.read_current_state(spark, f"{root}/table", SCHEMAS["order_item"].fieldNames())
+    return upsert.read(spark, f"{root}/table", SCHEMAS["order_item"])
 
 
 def line_documents_stream(spark: SparkSession, data_dir: str) -> DataFrame:

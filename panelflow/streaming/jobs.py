@@ -6,8 +6,9 @@
 * Documents per hour of creation and type, late edges included.
 
 Every job runs a Structured Streaming query with a checkpoint (offsets and state), so a restart
-resumes after the last committed micro-batch, and writes through ``panelflow.streaming.changelog``
-so a replayed batch replaces its own output. Late rows are never dropped: none of the jobs sets a
+resumes after the last committed micro-batch. Order lines are upserted by key
+(``panelflow.streaming.upsert``); the other two write through ``panelflow.streaming.changelog``.
+Either way a replayed batch changes nothing. Late rows are never dropped: none of the jobs sets a
 watermark, and the merged results equal the same rule applied to the whole table.
 """
 
@@ -21,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelflow.config import SalesRules
 from panelflow.sources.tables import SCHEMAS, table_path
-from panelflow.streaming import changelog
+from panelflow.streaming import changelog, upsert
 
 ORDER_LINE = ["order_id", "line_no"]
 
@@ -68,14 +69,13 @@ def latest_rows(batch: DataFrame, key: Sequence[str] = ORDER_LINE) -> DataFrame:
 def start_current_state(
     source: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Upserts each micro-batch of order-line rows into the current-state table."""
-    writer = changelog.batch_writer(table, latest_rows)
-    return _run(source, writer, checkpoint, "append", available_now)
+    """Upserts each micro-batch of order-line rows into the current-state table, which holds one row
+    per order line."""
 
+    def writer(batch: DataFrame, batch_id: int) -> None:
+        upsert.upsert(batch, table, "order_id", latest_rows)
 
-def read_current_state(spark: SparkSession, table: str, columns: Sequence[str]) -> DataFrame:
-    """The current-state table: every batch's rows merged by the latest-row rule."""
-    return latest_rows(changelog.read_changes(spark, table).drop(changelog.BATCH)).select(*columns)
+    return _run(source, writer, checkpoint, "append", available_now)
 
 
 # Document edges per order line
@@ -160,10 +160,6 @@ def read_hourly_documents(spark: SparkSession, table: str) -> DataFrame:
 # state, not to the number of batches ever written.
 
 
-def compact_current_state(spark: SparkSession, table: str) -> int:
-    return changelog.compact(spark, table, lambda rows: latest_rows(rows.drop(changelog.BATCH)))
-
-
 def compact_line_documents(spark: SparkSession, table: str) -> int:
     return changelog.compact(
         spark, table, lambda rows: changelog.greatest_per_key(rows, ORDER_LINE, [changelog.BATCH])

@@ -11,8 +11,8 @@ from panelflow.operators import customs as cus
 from panelflow.plans.customs import customs_report
 from panelflow.sources.sinks import publish_tables, write_partition
 from panelflow.sources.tables import read_table
-from panelflow.streaming import changelog
 from panelflow.streaming import jobs as streams
+from panelflow.streaming import upsert
 from tests.frames import rows_of
 
 
@@ -86,16 +86,27 @@ def test_current_state_survives_restarts_and_replays(spark, sf0001, scratch_dir)
     _write_parts(spark, updates, source_dir, 2)
     run()
     run()
-    # A replayed batch rewrites its own partition and changes nothing.
-    last = spark.read.parquet(changelog.changes_path(table)).agg(F.max("batch_id")).first()[0]
-    replay = items.limit(5)
-    changelog.write_batch(streams.latest_rows(replay), last + 1, table)
-    changelog.write_batch(streams.latest_rows(replay), last + 1, table)
+    # The stored table itself has one row per order line, and a replayed batch changes nothing.
+    want = rows_of([tuple(r) for r in streams.latest_rows(items.unionByName(updates)).collect()])
+    for _ in range(2):
+        assert rows_of([tuple(r) for r in spark.read.parquet(table).select(*items.columns).collect()]) == want
+        upsert.upsert(items.limit(5), table, "order_id", streams.latest_rows)
 
-    got = streams.read_current_state(spark, table, items.columns)
-    want = streams.latest_rows(items.unionByName(updates))
-    assert got.count() == items.select("order_id", "line_no").distinct().count()
-    assert rows_of([tuple(r) for r in got.collect()]) == rows_of([tuple(r) for r in want.collect()])
+
+def test_upsert_recovers_rows_of_a_stopped_batch(spark, sf0001, scratch_dir):
+    items = read_table(spark, sf0001, "order_item")
+    table = f"{scratch_dir}/state"
+    upsert.upsert(items, table, "order_id", streams.latest_rows)
+    first = items.select(F.pmod(F.xxhash64("order_id"), F.lit(upsert.BUCKETS)).alias("b")).first()["b"]
+    # The job stops after its merge was written, while a bucket of the table is being replaced.
+    lost = items.where(F.pmod(F.xxhash64("order_id"), F.lit(upsert.BUCKETS)) == first)
+    streams.latest_rows(lost).write.parquet(f"{table}_pending/stopped")
+    lost.limit(0).write.mode("overwrite").parquet(f"{table}/bucket={first}")
+    assert spark.read.parquet(table).count() < items.count()
+    for _ in range(2):
+        upsert.upsert(items.limit(1), table, "order_id", streams.latest_rows)
+        stored = upsert.read(spark, table, items.schema)
+        assert rows_of([tuple(r) for r in stored.collect()]) == rows_of([tuple(r) for r in streams.latest_rows(items).collect()])
 
 
 def test_document_streams_equal_the_batch_rule(spark, sf0001, scratch_dir):
@@ -142,36 +153,6 @@ def test_hour_start_ignores_the_session_time_zone(spark):
     assert results[0] == results[1] == [dt.datetime(2026, 4, 5, 0), dt.datetime(2026, 9, 6, 23)]
 
 
-def test_compaction_keeps_the_state_and_later_batches(spark, sf0001, scratch_dir):
-    items = read_table(spark, sf0001, "order_item")
-    # Later versions of some rows, made up for the test.
-    updates = items.limit(25).withColumns(
-        {
-            "plant": F.lit("TCDC"),
-            "changed_at": F.col("changed_at") + F.expr("INTERVAL 2 DAYS"),
-        }
-    )
-    source_dir = f"{scratch_dir}/source"
-    table, checkpoint = f"{scratch_dir}/state", f"{scratch_dir}/checkpoint"
-
-    def run():
-        stream = spark.readStream.schema(items.schema).option("maxFilesPerTrigger", 1).parquet(source_dir)
-        streams.start_current_state(stream, table, checkpoint).awaitTermination()
-
-    _write_parts(spark, items, source_dir, 2)
-    run()
-    first = streams.compact_current_state(spark, table)
-    assert streams.compact_current_state(spark, table) == first
-    _write_parts(spark, updates, source_dir, 1)
-    run()
-    got = streams.read_current_state(spark, table, items.columns)
-    want = streams.latest_rows(items.unionByName(updates))
-    assert rows_of([tuple(r) for r in got.collect()]) == rows_of([tuple(r) for r in want.collect()])
-    assert streams.compact_current_state(spark, table) > first
-    again = streams.read_current_state(spark, table, items.columns)
-    assert rows_of([tuple(r) for r in again.collect()]) == rows_of([tuple(r) for r in want.collect()])
-
-
 def test_document_stream_compaction_keeps_results(spark, sf0001, scratch_dir):
     flow = read_table(spark, sf0001, "doc_flow")
     source_dir = f"{scratch_dir}/flow"
