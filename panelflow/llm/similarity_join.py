@@ -2,7 +2,8 @@
 
 Two sets at or above the threshold differ in few shingles. Cut into one part more than that, they
 agree in a whole part, whose hash brings them together. What such agreement connects among sets of
-about one size is one neighbourhood, in which a signature tree finds the similar pairs: each node holds the joined bitmap
+about one size is one neighbourhood. Shingles that very many texts contain stay out of the parts: sets
+differ no more without them, and a common line connects no strangers. In a neighbourhood a signature tree finds the similar pairs: each node holds the joined bitmap
 and the size range of the sets below it, and two nodes are left out as soon as no sets below them
 can share enough.
 """
@@ -25,9 +26,15 @@ from panelflow.llm.text_arrays import RangeHash, mix, shingle_hashes, text_bytes
 
 #: Bytes of text of one neighbourhood that one task compares; larger ones are compared in blocks.
 BLOCK_BYTES = 24 << 20
+#: Common shingles are counted in one of so many texts, and are common if that many different sets there have them.
+COUNTED, COMMON = 16, 8
+#: Most common shingles that every task gets; the choice of shingles changes the work, not the result.
+_MOST_COMMON = 1 << 19
 _PAIR = np.dtype([("part", np.uint64), ("set", np.uint64)])
-#: The same between tasks: five bytes of a part's hash tell it from others of its bucket.
-_SENT = np.dtype([("low", "u4"), ("high", "u1"), ("set", "u8")])
+#: The same between tasks: six bytes of a part's hash, beside those that choose its bucket.
+_SENT = np.dtype([("low", "u4"), ("high", "u2"), ("set", "u8")])
+_SEEN = np.dtype([("shingle", "u8"), ("set", "u4")])
+_NONE = np.zeros(0, np.uint64)
 
 
 def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -80,18 +87,28 @@ def set_level(size: int, percent: int) -> int:
     return int(np.searchsorted(size_levels(percent, 1 << max(10, size.bit_length()))[0], size, side="right")) - 1
 
 
-def part_hashes(own: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of a set's parts with their level, for pairs in which it is the smaller and those in which it is the larger."""
+def without_common(own: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The set without the shingles in ``common``, which is sorted."""
+    return own[common[np.minimum(np.searchsorted(common, own), len(common) - 1)] != own] if len(common) else own
+
+
+def part_hashes(own: np.ndarray, percent: int, common: np.ndarray = _NONE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of a set's parts with their level, for pairs in which it is the smaller and those in which it is the larger.
+
+    The level is that of the whole set, the parts are those of the set without common shingles.
+    """
     _, parts, differing = size_levels(percent, 1 << max(10, len(own).bit_length()))
     level, found, levels = set_level(len(own), percent), [], []
+    own = without_common(own, common)
     mixed = mix(own)
     for k in range(max(level - 1, 0), level + 1):
         if not parts[k]:
             continue  # pairs of this size are equal sets
         part = ((own >> np.uint64(32)) * np.uint64(parts[k])) >> np.uint64(32)
-        cuts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+        cuts = np.flatnonzero(np.append(True, part[1:] != part[:-1])[: len(part)])
         salt = np.uint64(k << 32)
-        found.append(mix(np.add.reduceat(mixed, cuts) + mix(part[cuts] + salt)))
+        if len(cuts):
+            found.append(mix(np.add.reduceat(mixed, cuts) + mix(part[cuts] + salt)))
         # Should all parts in which a pair agrees be empty, the first of them is among these.
         if (beyond := differing[k] + 1 - len(cuts)) > 0:
             empty = np.setdiff1d(np.arange(parts[k], dtype=np.uint64), part[cuts])[:beyond]
@@ -100,12 +117,41 @@ def part_hashes(own: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(found), np.concatenate(levels)) if found else (np.zeros(0, np.uint64),) * 2
 
 
+def common_shingles(docs: DataFrame, words: int, buckets: int) -> np.ndarray:
+    """Sorted hashes of the shingles that most different sets contain, counted in a part of the texts."""
+    some = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(COUNTED)) == 0)
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [own for own in shingle_sets(batch.column("text"), words) if len(own)]
+            seen = np.zeros(sum(map(len, sets)), dtype=_SEEN)
+            if len(seen):
+                seen["shingle"] = np.concatenate(sets)
+                seen["set"] = np.repeat([set_key(own) & np.uint64(0xFFFFFFFF) for own in sets], [len(own) for own in sets])
+            rows = list(pack(seen["shingle"], seen, buckets))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([b for b, _ in rows], pa.int64()), pa.array([v for _, v in rows], pa.binary())],
+                names=["bucket", "records"],
+            )
+
+    def count(table: pa.Table) -> pa.Table:
+        shingles, sets = np.unique(np.unique(unpack(table.column("records").to_pylist(), _SEEN))["shingle"], return_counts=True)
+        often = sets >= COMMON
+        return pa.table({"shingle": shingles[often].view(np.int64), "sets": sets[often].astype(np.int64)})
+
+    packed = some.mapInArrow(emit, "bucket long, records binary")
+    counted = packed.groupBy("bucket").applyInArrow(count, "shingle long, sets long")
+    found = counted.orderBy(F.desc("sets"), "shingle").limit(_MOST_COMMON).select("shingle").toArrow()
+    return np.sort(found.column("shingle").to_numpy().astype(np.int64).view(np.uint64))
+
+
 def _neighbours(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Edges (a, b) between sets that agree in a part: each set with the smallest such set.
 
     A set goes by its key xor the level of the part, so that each level has neighbourhoods of its own.
     """
     buckets = bucket_count(docs)
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, words, buckets))
 
     def star(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs in order with the smallest set of each part."""
@@ -118,7 +164,7 @@ def _neighbours(docs: DataFrame, words: int, percent: int) -> DataFrame:
             keys, hashes = [], []
             for own in shingle_sets(batch.column("text"), words):
                 if len(own):
-                    parts, levels = part_hashes(own, percent)
+                    parts, levels = part_hashes(own, percent, common.value)
                     hashes.append(parts)
                     keys.append(set_key(own) ^ levels)
             pairs = np.zeros(sum(map(len, keys)), dtype=_PAIR)
@@ -129,9 +175,9 @@ def _neighbours(docs: DataFrame, words: int, percent: int) -> DataFrame:
             own = hub == np.arange(len(pairs))
             by_set = np.flatnonzero(own)[np.argsort(pairs["set"][own], kind="stable")]  # compresses better
             sent = np.zeros(len(by_set), dtype=_SENT)
-            sent["low"], sent["high"] = pairs["part"][by_set] & np.uint64(0xFFFFFFFF), pairs["part"][by_set] >> np.uint64(56)
+            sent["low"], sent["high"] = pairs["part"][by_set] & np.uint64(0xFFFFFFFF), pairs["part"][by_set] >> np.uint64(48)
             sent["set"] = pairs["set"][by_set]
-            rows = list(pack(pairs["part"][by_set], sent, buckets))
+            rows = list(pack(pairs["part"][by_set] >> np.uint64(15), sent, buckets))  # by bits that are not sent
             local = np.unique(np.stack([pairs["set"][~own], pairs["set"][hub[~own]]], axis=1), axis=0)
             rows += [(-1 - int(local[0, 0] % np.uint64(buckets)), local.tobytes())] if len(local) else []
             yield pa.RecordBatch.from_arrays(

@@ -18,7 +18,7 @@ from panelflow.llm.components import connected_components
 from panelflow.llm.decontamination import find_leaks, without_leaks
 from panelflow.llm.quality_outliers import text_statistics
 from panelflow.llm.repeated_passages import remove_repeats, without_repeats
-from panelflow.llm.similarity_join import part_hashes, similar_groups
+from panelflow.llm.similarity_join import _neighbours, part_hashes, similar_groups
 from panelflow.llm.token_counts import count_tokens
 from panelflow.llm.toxicity import maximal_segments
 
@@ -70,6 +70,18 @@ def test_pairs_at_the_threshold_agree_in_a_part(percent):
         values = random.integers(0, 1 << 63, small + large - shared, dtype=np.uint64) * np.uint64(2)
         one, other = np.sort(values[:small]), np.sort(np.append(values[:shared], values[small:]))
         assert np.isin(*(part_hashes(own, percent)[0] for own in (one, other))).any()
+        for common in (values[::3], values[small // 4 :], values):
+            assert np.isin(*(part_hashes(own, percent, np.sort(common))[0] for own in (one, other))).any()
+
+
+def test_a_common_line_makes_no_neighbours(spark):
+    random = np.random.default_rng(2)
+    line = "this line made up for the test stands in every text and connects none of them"
+    texts = [f"{line}\n" + " ".join(map(str, random.integers(0, 1 << 40, 90))) for _ in range(1500)]
+    texts.append(texts[0] + " more")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert _neighbours(docs, 5, 80).count() < 20
+    assert similar_groups(docs).where("doc_id <> component_id").collect() == [(1500, 103, 0)]
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
