@@ -1,11 +1,11 @@
 """Exact Jaccard join of documents by their word shingles.
 
 Two sets at or above the threshold differ in few shingles. Cut into one part more than that, they
-agree in a whole part, whose hash brings them together. What such agreement connects among sets of
-about one size is one neighbourhood. Shingles that very many texts contain stay out of the parts: sets
-differ no more without them, and a common line connects no strangers. In a neighbourhood a signature tree finds the similar pairs: each node holds the joined bitmap
-and the size range of the sets below it, and two nodes are left out as soon as no sets below them
-can share enough.
+agree in a whole part, whose hash brings them together. Shingles that very many texts contain stay out
+of the parts: sets differ no more without them, and a common line then connects no strangers. What such
+agreement connects among sets of about one size is one neighbourhood, in which a signature tree finds
+the similar pairs: each node holds the joined bitmap and the size range of the sets below it, and two
+nodes are left out as soon as no sets below them can share enough.
 """
 
 from __future__ import annotations
