@@ -9,7 +9,8 @@ import pytest
 from panelflow import __main__ as command_line
 from panelflow.config import CompanyProfile
 from panelflow.plans.customs import publish_company_csv
-from panelflow.plans.daily import run_reports
+from panelflow.plans.daily import run_all, run_reports
+from panelflow.plans.sales import SalesPlan
 from panelflow.sources.sinks import read_csv, write_csv
 from panelflow.sources.tables import Tables
 from tests.test_planning import frame
@@ -51,6 +52,31 @@ def test_runs_of_other_dates_and_companies_stay(spark, sf0001, scratch_dir):
         run_reports(tables, dt.date(2026, 5, 15), "NADIE", scratch_dir)
 
 
+def test_runs_made_together_equal_runs_made_apart(spark, sf0001, scratch_dir):
+    tables = Tables(spark, sf0001)
+    runs = [(dt.date(2026, 5, 15), "BRUMAL"), (dt.date(2026, 6, 15), "VETALCO")]
+    together = {tuple(r) for r in run_all(tables, runs, f"{scratch_dir}/together").collect()}
+    apart = {tuple(r) for run in runs for r in run_reports(tables, *run, f"{scratch_dir}/apart").collect()}
+    assert together == apart
+    for day, company in runs:
+        for report in ("sales", "exports"):
+            a, b = (spark.read.parquet(f"{scratch_dir}/{way}/{day}/{company}/{report}") for way in ("together", "apart"))
+            assert a.count() == b.count() > 0
+            assert a.exceptAll(b).count() == 0, (day, report)
+
+
+def test_report_lines_are_not_exchanged_by_order_again(spark, sf0001, scratch_dir):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        report = SalesPlan(Tables(spark, sf0001), dt.date(2026, 6, 15), stage_dir=scratch_dir).report()
+        plan = report._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning(material_id" in plan
+    assert "hashpartitioning(order_id" not in plan
+
+
 def test_command_line_passes_dates_and_companies(spark, sf0001, scratch_dir):
     assert {"daily_reports", "fulfilment_changes"} <= set(command_line.available_jobs())
     for day in ("2026-06-01", "2026-06-08"):
